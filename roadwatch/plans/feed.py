@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.plans import traffic
+from roadwatch.plans import traffic, watermarked
 from roadwatch.sources import position_reports, segment_watches, speed_checks
 
 
@@ -91,3 +91,33 @@ def hourly_distinct_vehicles_approx(spark: SparkSession, tables_dir: str) -> Dat
 
 def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.feed_quality_profile(position_reports(spark, tables_dir))
+
+
+# --- what the watermarked streams emit --------------------------------------
+
+def exit_lane_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.exit_lane_stream(position_reports(spark, tables_dir))
+
+
+def exit_lane_stream_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.exit_lane_stream(position_reports(spark, tables_dir), delay_s=watermarked.TOLERANT_DELAY_S)
+
+
+def speeding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.speeding_stream(position_reports(spark, tables_dir))
+
+
+def vehicle_speed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.vehicle_speed_stream(position_reports(spark, tables_dir))
+
+
+def late_exit_lane_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.late_exit_lane_reports(position_reports(spark, tables_dir))
+
+
+def late_drop_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.late_drop_by_delay(position_reports(spark, tables_dir))
+
+
+def report_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.report_lateness_profile(position_reports(spark, tables_dir))
