@@ -36,19 +36,31 @@ def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
                     "line"))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI string Spark reports in ``_metadata.file_path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of whole landing files exploded to ``file_name, line_no, line``.
+    """A stream of whole landing files under ``path``, exploded to ``file_name, line_no, line``.
 
-    Each new file is read whole (``wholetext``) so its line numbers are exact
-    inside a micro-batch; the empty element after a final newline is dropped.
-    Suited to landing files that fit in one row (the usual 4k-40k lines).
+    Files are picked up in modification-time order, each read whole
+    (``wholetext``) so its line numbers are exact inside a micro-batch; the
+    empty element after a final newline is dropped. ``file_name`` is relative
+    to ``path``. Suited to landing files that fit in one row (the usual
+    4k-40k lines).
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    root = qualified(spark, path).rstrip("/") + "/"
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
-    lines = files.select("file_name", F.posexplode(F.split("content", "\n", -1)).alias("pos0", "line"),
-                         F.size(F.split("content", "\n", -1)).alias("n_parts"))
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+    name = F.when(F.col("file_path").startswith(root), F.expr(f"substring(file_path, {len(root) + 1})")).otherwise(
+        F.col("file_path"))
+    parts = F.split("content", "\n", -1)
+    lines = files.select(name.alias("file_name"), F.posexplode(parts).alias("pos0", "line"), F.size(parts).alias("n_parts"))
     last_is_empty = (F.col("pos0") == F.col("n_parts") - 1) & (F.col("line") == "")
     return lines.where(~last_is_empty).select("file_name", (F.col("pos0") + 1).cast("bigint").alias("line_no"), "line")
