@@ -211,7 +211,7 @@ def start(spark: SparkSession, job: WindowJob, feed_dir: str, state_dir: str, ch
     otherwise the query keeps polling for new files.
     """
     source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
-              .parquet(feed_dir).withColumn("seq", F.col("report_id")))
+              .option("recursiveFileLookup", "true").parquet(feed_dir).withColumn("seq", F.col("report_id")))
     writer = (source.writeStream.queryName(f"roadwatch_{job.name}")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: process_batch(job, state_dir, df, batch_id)))
@@ -249,6 +249,8 @@ def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | N
         else:
             df = spark.read.parquet(base)
             frames.append(df.drop("batch_id") if "batch_id" in df.columns else df)
+    if not frames:
+        raise ValueError(f"no window has been emitted under {state_dir} yet")
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
