@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadwatch.functions import window_index
+from roadwatch.operators.sizing import broadcast_if_bounded, window_count_bound
 
 # The largest per-second table that is shipped to tasks for an as-of lookup
 # (one entry per distinct second of event time; a day is 86,400).
-MAX_SECONDS_TABLE = 20_000_000
+MAX_SECONDS_TABLE = 5_000_000
 
 
 def per_second(passing: DataFrame) -> DataFrame:
@@ -44,24 +45,39 @@ def window_cutoffs(seconds: DataFrame, window_s: int, delay_s: int = 0) -> DataF
     ``end(w) + delay_s``; a report of window ``w`` is late iff ``seq > cutoff``
     (null cutoff: never late). ``seconds`` is :func:`per_second` output.
     """
-    later = (seconds.groupBy(window_index("time_s", window_s, delay_s).alias("idx"))
+    return (delay_cutoffs(seconds, window_s, [delay_s])
+            .select("window_idx", "cutoff"))
+
+
+def delay_cutoffs(seconds: DataFrame, window_s: int, delays: list[int]) -> DataFrame:
+    """:func:`window_cutoffs` for several delays at once: ``delay_s, window_idx, cutoff``.
+
+    Runs entirely on the per-second table: for each delay, the per-second
+    minima are grouped by the delay-shifted window index, and a suffix minimum
+    (one small partition per delay) gives each window the smallest ``seq`` at
+    or past its end plus the delay.
+    """
+    with_delay = seconds.select("time_s", "min_seq", F.explode(F.array(*[F.lit(int(d)) for d in delays])).alias("delay_s"))
+    shifted = F.floor((F.col("time_s").cast("bigint") - F.col("delay_s")) / F.lit(int(window_s))).cast("bigint")
+    later = (with_delay.groupBy("delay_s", shifted.alias("idx"))
              .agg(F.min("min_seq").alias("m"))
-             .select("idx", "m", F.lit(0).alias("is_query"), F.lit(None).cast("bigint").alias("w")))
-    windows = (seconds.select(window_index("time_s", window_s).alias("w")).distinct()
-               .select((F.col("w") + 1).alias("idx"), F.lit(None).cast("bigint").alias("m"),
+             .select("delay_s", "idx", "m", F.lit(0).alias("is_query"), F.lit(None).cast("bigint").alias("w")))
+    windows = (with_delay.select("delay_s", window_index("time_s", window_s).alias("w")).distinct()
+               .select("delay_s", (F.col("w") + 1).alias("idx"), F.lit(None).cast("bigint").alias("m"),
                        F.lit(1).alias("is_query"), "w"))
-    # Bounded by the number of windows in the time span: one small partition.
-    suffix = Window.orderBy(F.col("idx").desc(), F.col("is_query").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    # Bounded by the number of windows in the time span, per delay.
+    suffix = (Window.partitionBy("delay_s").orderBy(F.col("idx").desc(), F.col("is_query").asc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (later.unionByName(windows)
             .withColumn("cutoff", F.min("m").over(suffix))
             .where(F.col("is_query") == 1)
-            .select(F.col("w").alias("window_idx"), "cutoff"))
+            .select("delay_s", F.col("w").alias("window_idx"), "cutoff"))
 
 
 def mark_late(passing: DataFrame, window_s: int, delay_s: int = 0) -> DataFrame:
     """``passing`` plus ``late`` (bool): dropped by an ascending watermark with delay ``delay_s``."""
     cutoffs = window_cutoffs(per_second(passing), window_s, delay_s)
+    cutoffs = broadcast_if_bounded(cutoffs, window_count_bound(passing, window_s))
     return (passing.withColumn("window_idx", window_index("time_s", window_s))
             .join(cutoffs, "window_idx", "left")
             .withColumn("late", F.coalesce(F.col("seq") > F.col("cutoff"), F.lit(False)))
@@ -125,11 +141,10 @@ def delay_drop_counts(rows: DataFrame, window_s: int, delays: list[int]) -> Data
     against all delays (no per-delay copy of the reports).
     Columns: delay_s, n_dropped, n_windows.
     """
-    seconds = per_second(rows)
-    per_delay = None
-    for d in delays:
-        c = window_cutoffs(seconds, window_s, d).withColumnRenamed("cutoff", f"cutoff_{d}")
-        per_delay = c if per_delay is None else per_delay.join(c, "window_idx", "full")
+    cutoffs = delay_cutoffs(per_second(rows), window_s, delays)
+    per_delay = cutoffs.groupBy("window_idx").agg(
+        *[F.max(F.when(F.col("delay_s") == d, F.col("cutoff"))).alias(f"cutoff_{d}") for d in delays])
+    per_delay = broadcast_if_bounded(per_delay, window_count_bound(rows, window_s))
     marked = rows.withColumn("window_idx", window_index("time_s", window_s)).join(per_delay, "window_idx", "left")
     per_window = marked.groupBy("window_idx").agg(
         *[F.sum((F.col("seq") > F.col(f"cutoff_{d}")).cast("bigint")).alias(f"dropped_{d}") for d in delays])
@@ -158,7 +173,8 @@ def lateness_profile(rows: DataFrame, window_s: int) -> DataFrame:
     after = Window.orderBy(F.col("time_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later_min = seconds.select("time_s", "max_seq", F.min("min_seq").over(after).alias("later_min"))
     # Number of rows per window that arrived after a row with a larger time.
-    late_rows = (rows.join(later_min.select("time_s", "later_min"), "time_s")
+    later_min_small = broadcast_if_bounded(later_min.select("time_s", "later_min"), window_count_bound(rows, 1))
+    late_rows = (rows.join(later_min_small, "time_s")
                  .withColumn("is_late", F.coalesce(F.col("seq") > F.col("later_min"), F.lit(False)))
                  .withColumn("window_start", F.col("time_s").cast("bigint") - F.pmod(F.col("time_s").cast("bigint"), F.lit(window_s)))
                  .groupBy("window_start")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import HOUR_S, check_window_length, window_start
 from roadwatch.operators.filters import EXIT_LANE, complete, exit_lane, in_segment, speeding
+from roadwatch.operators.sizing import broadcast_if_bounded, window_count_bound
 from roadwatch.operators.windowed import (
     fastest_rows,
     first_report_counts,
@@ -130,7 +131,7 @@ def speeding_check_sweep(reports: DataFrame, checks: DataFrame, max_parameter_se
     """The speeding report for every parameter set in ``checks`` in one pass.
 
     Identical parameter sets are computed once and fanned out to their ids.
-    The distinct parameter sets are broadcast (their number is checked against
+    The parameter sets are broadcast (their number is checked against
     ``max_parameter_sets``), so reports are matched against every set without
     a shuffle; each report is then grouped per (parameter set, window).
     Checks with ``window_s < 1`` produce no rows. Columns: check_id,
@@ -139,9 +140,9 @@ def speeding_check_sweep(reports: DataFrame, checks: DataFrame, max_parameter_se
     params_cols = ["window_s", "speed_limit", "start_seg", "end_seg"]
     valid = checks.where(F.col("window_s") >= 1).select("check_id", *params_cols)
     params = valid.select(*params_cols).distinct()
-    n_params = params.count()
-    if n_params > max_parameter_sets:
-        raise ValueError(f"{n_params} distinct parameter sets exceed the broadcast bound {max_parameter_sets}")
+    n_checks = valid.count()
+    if n_checks > max_parameter_sets:
+        raise ValueError(f"{n_checks} parameter sets exceed the broadcast bound {max_parameter_sets}")
     p = params.alias("p")
     kept = (complete(reports, _SPEEDING_READS).alias("r")
             .join(F.broadcast(p), (F.col("r.dir") == 0) & (F.col("r.seg") >= F.col("p.start_seg"))
@@ -184,9 +185,11 @@ def vehicle_speed_with_fastest(reports: DataFrame, segment: int = WATCHED_SEGMEN
     small aggregate over it, broadcast back (one row per window).
     """
     rows = vehicle_avg_speed(reports, segment, window_s)
-    winners = fastest_rows(rows, ["window_start"]).select("window_start", F.col("vid").alias("fastest_vid"))
-    return (rows.join(F.broadcast(winners), "window_start")
-            .select("window_start", "vid", "xway", "avg_speed", (F.col("vid") == F.col("fastest_vid")).alias("fastest")))
+    winners = fastest_rows(rows, ["window_start"]).select("window_start", "vid", F.lit(True).alias("fastest"))
+    # Joined on (window_start, vid): the per-vehicle rows keep the partitioning
+    # of their own aggregate, and no window's rows meet in one task.
+    return (rows.join(winners, ["window_start", "vid"], "left")
+            .select("window_start", "vid", "xway", "avg_speed", F.coalesce("fastest", F.lit(False)).alias("fastest")))
 
 
 def segment_vehicle_avg_speed(reports: DataFrame, window_s: int = HOUR_S) -> DataFrame:
@@ -208,15 +211,15 @@ def watched_segment_fastest(reports: DataFrame, watches: DataFrame, window_s: in
     """The hourly fastest vehicle for each watched segment.
 
     Only reports in watched segments are aggregated (a broadcast semi-join on
-    the distinct watched segments, whose number is checked); watches of the
-    same segment share the result. Columns: watch_id, seg, window_start, vid,
+    the watched segments, whose number is checked); watches of the same
+    segment share the result. Columns: watch_id, seg, window_start, vid,
     xway, avg_speed.
     """
     watch = watches.where(F.col("seg").isNotNull() & F.col("watch_id").isNotNull()).select("watch_id", "seg")
     segs = watch.select("seg").distinct()
-    n = segs.count()
+    n = watch.count()
     if n > max_watches:
-        raise ValueError(f"{n} watched segments exceed the broadcast bound {max_watches}")
+        raise ValueError(f"{n} watches exceed the broadcast bound {max_watches}")
     watched = complete(reports, _SPEED_READS).join(F.broadcast(segs), "seg", "left_semi")
     check_window_length(window_s)
     rows = vehicle_speed_rows(with_window(watched, window_s), ["seg", "window_start", "vid"])
@@ -247,7 +250,9 @@ def fastest_vehicle_ties(reports: DataFrame, segment: int = WATCHED_SEGMENT, win
     """
     rows = vehicle_avg_speed(reports, segment, window_s)
     tops = rows.groupBy("window_start").agg(F.max("avg_speed").alias("top_speed"))
-    tied = rows.join(F.broadcast(tops), "window_start").where(F.col("avg_speed") == F.col("top_speed"))
+    bound = window_count_bound(in_segment(complete(reports, _SPEED_READS), segment), window_s)
+    tied = (rows.join(broadcast_if_bounded(tops, bound), "window_start")
+            .where(F.col("avg_speed") == F.col("top_speed")))
     return (tied.groupBy("window_start", "top_speed")
             .agg(F.count(F.lit(1)).alias("n_tied"), F.sort_array(F.collect_list("vid")).alias("tied_vids"))
             .select("window_start", "top_speed", "n_tied", "tied_vids"))
@@ -299,19 +304,19 @@ def hourly_distinct_vehicles_approx(reports: DataFrame, window_s: int = HOUR_S,
 def feed_quality_profile(reports: DataFrame, window_s: int = HOUR_S) -> DataFrame:
     """Per window of event time: rows, distinct reports, resent copies, missing values, vehicles.
 
-    Copies are collapsed per ``report_id`` first (a map-side combinable
-    aggregate), so the distinct counts run over one row per report.
+    One scan: copies are first collapsed per ``report_id`` (a map-side
+    combinable aggregate), and the per-window totals and the distinct vehicle
+    count then run over one row per report.
     """
     check_window_length(window_s)
     rows = with_window(reports.where(F.col("time_s").isNotNull()), window_s)
-    per_report = (rows.groupBy("window_start", "report_id")
+    per_report = (rows.groupBy("window_start", "report_id", "vid")
                   .agg(F.count(F.lit(1)).alias("copies"),
                        F.sum(F.col("speed").isNull().cast("bigint")).alias("null_speed"),
                        F.sum(F.col("pos").isNull().cast("bigint")).alias("null_pos")))
-    totals = (per_report.groupBy("window_start")
-              .agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_reports"),
-                   F.sum("null_speed").alias("n_null_speed"), F.sum("null_pos").alias("n_null_pos")))
-    vehicles = rows.groupBy("window_start").agg(F.countDistinct("vid").alias("n_vehicles"))
-    return (totals.join(vehicles, "window_start", "left")
+    return (per_report.groupBy("window_start")
+            .agg(F.sum("copies").alias("n_rows"), F.countDistinct("report_id").alias("n_reports"),
+                 F.sum("null_speed").alias("n_null_speed"), F.sum("null_pos").alias("n_null_pos"),
+                 F.countDistinct("vid").alias("n_vehicles"))
             .select("window_start", "n_rows", "n_reports", (F.col("n_rows") - F.col("n_reports")).alias("n_repeats"),
-                    "n_null_speed", "n_null_pos", F.coalesce("n_vehicles", F.lit(0)).alias("n_vehicles")))
+                    "n_null_speed", "n_null_pos", "n_vehicles"))

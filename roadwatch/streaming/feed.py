@@ -105,9 +105,9 @@ def _vehicle_merge(p: DataFrame) -> DataFrame:
                  F.sum("n").alias("n"))
             .select("window_start", "vid", "xway", truncated_mean("speed_total", "n").alias("avg_speed")))
     rank = speed_rank_key("avg_speed", "vid")
-    winners = rows.groupBy("window_start").agg(F.max_by("vid", rank).alias("fastest_vid"))
-    return (rows.join(winners, "window_start")
-            .select("window_start", "vid", "xway", "avg_speed", (F.col("vid") == F.col("fastest_vid")).alias("fastest")))
+    winners = rows.groupBy("window_start").agg(F.max_by("vid", rank).alias("vid")).withColumn("fastest", F.lit(True))
+    return (rows.join(winners, ["window_start", "vid"], "left")
+            .select("window_start", "vid", "xway", "avg_speed", F.coalesce("fastest", F.lit(False)).alias("fastest")))
 
 
 def exit_lane_job(delay_s: int = 0) -> WindowJob:
