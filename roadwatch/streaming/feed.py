@@ -1,7 +1,7 @@
 """Watermarked window jobs over a live report feed (Structured Streaming).
 
 The feed is a folder that keeps receiving Parquet files of position reports,
-in arrival (``report_id``) order. Each job keeps the reference jobs' exact
+in arrival (``report_id``) order. Each job keeps an exact per-report
 late-data rule: the watermark before a report is the largest ``time_s`` among
 *earlier* passing reports minus a delay, and a report whose window has
 already closed is dropped. Spark's built-in watermark only advances between
