@@ -11,11 +11,11 @@ from roadwatch.sources.tables import (
     speed_checks,
     table_path,
 )
-from roadwatch.sources.text import landing_file_stream, read_landing_lines
+from roadwatch.sources.text import landing_paths_stream, read_landing_lines
 
 __all__ = [
     "REPORT_COLUMNS",
-    "landing_file_stream",
+    "landing_paths_stream",
     "position_reports",
     "read_landing_lines",
     "read_table",

@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no (1-based), line`` for every line under ``path``."""
+def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to: str | None = None) -> DataFrame:
+    """``file_name, line_no (1-based), line`` for every line under ``path`` (one path or a list).
+
+    ``file_name`` is the full file URI, or the path below ``relative_to``.
+    """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
@@ -30,10 +33,18 @@ def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("file_name", "block_start", "first_row_id",
                            F.coalesce(F.sum("n_block").over(earlier), F.lit(0)).alias("lines_before"))
-    return (raw.join(blocks, ["file_name", "block_start"])
-            .select("file_name",
-                    (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
-                    "line"))
+    lines = (raw.join(blocks, ["file_name", "block_start"])
+             .select("file_name",
+                     (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
+                     "line"))
+    if relative_to is None:
+        return lines
+    return lines.withColumn("file_name", _relative_name(F.col("file_name"), qualified(spark, relative_to)))
+
+
+def _relative_name(file_path, root: str):
+    root = root.rstrip("/") + "/"
+    return F.when(file_path.startswith(root), file_path.substr(len(root) + 1, 1 << 30)).otherwise(file_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -43,24 +54,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
-def landing_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of whole landing files under ``path``, exploded to ``file_name, line_no, line``.
+def landing_paths_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the landing files arriving under ``path``: ``file_path, modified_at, size``.
 
-    Files are picked up in modification-time order, each read whole
-    (``wholetext``) so its line numbers are exact inside a micro-batch; the
-    empty element after a final newline is dropped. ``file_name`` is relative
-    to ``path``. Suited to landing files that fit in one row (the usual
-    4k-40k lines).
+    Only file metadata is streamed (the binary-file source skips the content
+    when it is not selected). Each micro-batch then reads its files with
+    :func:`read_landing_lines`, so a large file is split over many tasks and
+    every file is still processed whole within one micro-batch. Files are
+    picked up in modification-time order.
     """
-    root = qualified(spark, path).rstrip("/") + "/"
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+              .schema("path string, modificationTime timestamp, length bigint, content binary"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
-    name = F.when(F.col("file_path").startswith(root), F.expr(f"substring(file_path, {len(root) + 1})")).otherwise(
-        F.col("file_path"))
-    parts = F.split("content", "\n", -1)
-    lines = files.select(name.alias("file_name"), F.posexplode(parts).alias("pos0", "line"), F.size(parts).alias("n_parts"))
-    last_is_empty = (F.col("pos0") == F.col("n_parts") - 1) & (F.col("line") == "")
-    return lines.where(~last_is_empty).select("file_name", (F.col("pos0") + 1).cast("bigint").alias("line_no"), "line")
+    return reader.load(path).select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"),
+                                    F.col("length").alias("size"))

@@ -1,7 +1,8 @@
 """Streams over a landing folder that keeps receiving report files.
 
-Files are picked up whole, in landing (modification-time) order. Each
-micro-batch is handled in ``foreachBatch`` and every output is written to a
+The stream carries only the paths of newly landed files, in landing
+(modification-time) order; each micro-batch reads its files whole with exact
+line numbers, spread over tasks by file block. Every output is written to a
 path keyed by the batch id with overwrite, so a batch replayed after a
 failure replaces its own output and nothing is lost or written twice. The
 stream's checkpoint records which files were processed.
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators.lines import file_validation, parse_lines, quarantined, typed_reports
 from roadwatch.plans import landing
-from roadwatch.sources.text import landing_file_stream
+from roadwatch.sources.text import landing_paths_stream, read_landing_lines
 
 JOB_ROWS = {
     "exit_lane": landing.exit_lane_job_rows,
@@ -31,9 +32,24 @@ def _batch(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch_id={batch_id}")
 
 
-def _start(lines: DataFrame, name: str, checkpoint_dir: str, handler, available_now: bool) -> StreamingQuery:
-    writer = (lines.writeStream.queryName(name).option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(handler))
+def _batch_lines(spark: SparkSession, landing_dir: str, paths: DataFrame) -> DataFrame | None:
+    """The lines of the files named in one micro-batch (None when it names none)."""
+    files = [r["file_path"] for r in paths.select("file_path").collect()]
+    if not files:
+        return None
+    return read_landing_lines(spark, files, relative_to=landing_dir)
+
+
+def _start(spark: SparkSession, landing_dir: str, max_files_per_trigger: int, name: str, checkpoint_dir: str,
+           handler, available_now: bool) -> StreamingQuery:
+    def on_batch(paths: DataFrame, batch_id: int) -> None:
+        lines = _batch_lines(spark, landing_dir, paths)
+        if lines is not None:
+            handler(lines, batch_id)
+
+    source = landing_paths_stream(spark, landing_dir, max_files_per_trigger)
+    writer = (source.writeStream.queryName(name).option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
@@ -51,8 +67,8 @@ def start_typed_load(spark: SparkSession, landing_dir: str, typed_dir: str, quar
         finally:
             parsed.unpersist()
 
-    lines = landing_file_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(lines, "roadwatch_typed_load", checkpoint_dir, handle, available_now)
+    return _start(spark, landing_dir, max_files_per_trigger, "roadwatch_typed_load", checkpoint_dir, handle,
+                  available_now)
 
 
 def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -73,8 +89,8 @@ def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
         finally:
             lines.unpersist()
 
-    lines = landing_file_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(lines, "roadwatch_file_jobs", checkpoint_dir, handle, available_now)
+    return _start(spark, landing_dir, max_files_per_trigger, "roadwatch_file_jobs", checkpoint_dir, handle,
+                  available_now)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
