@@ -139,30 +139,71 @@ def vehicle_speed_job(segment: int = traffic.WATCHED_SEGMENT, delay_s: int = 0)
 
 # --- the incremental engine -------------------------------------------------
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _window_dirs(spark: SparkSession, state_dir: str) -> list[int]:
+    """Window starts that hold partial aggregates (one directory listing)."""
+    base = os.path.join(state_dir, "partials")
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    starts = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("window_start="):
+            starts.append(int(name.split("=", 1)[1]))
+    return starts
 
 
 def _batch_path(state_dir: str, part: str, batch_id: int) -> str:
     return os.path.join(state_dir, part, f"batch_id={batch_id}")
 
 
-def _previous_max(spark: SparkSession, state_dir: str, batch_id: int):
-    """Largest passing time seen by batches before ``batch_id`` (None if none)."""
+def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int):
+    """Running (min, max) passing time after the batch before ``batch_id``; (None, None) if none.
+
+    Batch ids of a query are consecutive, so the previous batch's record is
+    read directly; the folder is listed only if that record is missing.
+    """
+    direct = _batch_path(state_dir, "progress", batch_id - 1)
+    if _fs_exists(spark, direct):
+        row = spark.read.parquet(direct).first()
+        return row["min_time_s"], row["max_time_s"]
     path = os.path.join(state_dir, "progress")
     if not _fs_exists(spark, path):
-        return None
+        return None, None
     rows = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
             .orderBy(F.col("batch_id").desc()).limit(1).collect())
-    return rows[0]["max_time_s"] if rows else None
+    return (rows[0]["min_time_s"], rows[0]["max_time_s"]) if rows else (None, None)
+
+
+def _read_partials(spark: SparkSession, state_dir: str, starts: list[int]) -> DataFrame | None:
+    """Partial aggregates of the given windows only (their own directories)."""
+    base = os.path.join(state_dir, "partials")
+    paths = [os.path.join(base, f"window_start={w}") for w in sorted(starts)]
+    if not paths:
+        return None
+    return spark.read.option("basePath", base).parquet(*paths)
 
 
 def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of reports: drop late ones, store partials, emit closed windows."""
+    """Apply one micro-batch of reports: drop late ones, store partials, emit closed windows.
+
+    Partials are stored per (window, batch) with dynamic partition overwrite,
+    so replaying a batch rewrites only its own partitions, and closing a
+    window reads only that window's directory.
+    """
     spark = batch.sparkSession
-    prev_max = _previous_max(spark, state_dir, batch_id)
+    prev_min, prev_max = _previous_progress(spark, state_dir, batch_id)
     marked = mark_late(job.passing(batch), job.window_s, job.delay_s).withColumn(
         "window_start", window_start("time_s", job.window_s))
     if prev_max is not None:
@@ -170,21 +211,28 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
         marked = marked.withColumn("late", F.col("late") | closed_before)
     marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = marked.agg(F.max("time_s").alias("t"), F.sum(F.col("late").cast("bigint")).alias("n_late")).collect()[0]
-        new_max = prev_max if stats["t"] is None else (stats["t"] if prev_max is None else max(prev_max, stats["t"]))
+        stats = marked.agg(F.min("time_s").alias("t0"), F.max("time_s").alias("t1"),
+                           F.sum(F.col("late").cast("bigint")).alias("n_late")).collect()[0]
+        new_max = prev_max if stats["t1"] is None else (stats["t1"] if prev_max is None else max(prev_max, stats["t1"]))
+        new_min = prev_min if stats["t0"] is None else (stats["t0"] if prev_min is None else min(prev_min, stats["t0"]))
         counted = marked.where(~F.col("late")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        job.partial(counted).write.mode("overwrite").parquet(_batch_path(state_dir, "partials", batch_id))
+        partial = job.partial(counted)
+        if "batch_id" not in partial.columns:
+            partial = partial.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_start", "batch_id").parquet(os.path.join(state_dir, "partials")))
         spark.createDataFrame([(int(stats["n_late"] or 0),)], "n_dropped bigint").write.mode("overwrite").parquet(
             _batch_path(state_dir, "dropped", batch_id))
         if new_max is not None:
-            lo = None if prev_max is None else prev_max - job.delay_s
             hi = new_max - job.delay_s
-            end = F.col("window_start") + job.window_s
-            closing = end <= F.lit(hi) if lo is None else (end <= F.lit(hi)) & (end > F.lit(lo))
-            partials = (spark.read.parquet(os.path.join(state_dir, "partials"))
-                        .where((F.col("batch_id") <= batch_id) & closing))
-            _write_rows(job, job.merge(partials), _batch_path(state_dir, "emitted", batch_id))
-        spark.createDataFrame([(new_max,)], "max_time_s int").write.mode("overwrite").parquet(
+            lo = None if prev_max is None else prev_max - job.delay_s
+            closing = [w for w in _window_dirs(spark, state_dir)
+                       if w + job.window_s <= hi and (lo is None or w + job.window_s > lo)]
+            partials = _read_partials(spark, state_dir, closing)
+            if partials is not None:
+                _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
+                            _batch_path(state_dir, "emitted", batch_id))
+        spark.createDataFrame([(new_min, new_max)], "min_time_s int, max_time_s int").write.mode("overwrite").parquet(
             _batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
@@ -226,10 +274,10 @@ def flush(spark: SparkSession, job: WindowJob, state_dir: str) -> None:
         return
     last = spark.read.parquet(progress).orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
     lo = None if last["max_time_s"] is None else last["max_time_s"] - job.delay_s
-    partials = spark.read.parquet(os.path.join(state_dir, "partials"))
-    if lo is not None:
-        partials = partials.where(F.col("window_start") + job.window_s > F.lit(lo))
-    _write_rows(job, job.merge(partials), os.path.join(state_dir, "flushed"))
+    still_open = [w for w in _window_dirs(spark, state_dir) if lo is None or w + job.window_s > lo]
+    partials = _read_partials(spark, state_dir, still_open)
+    if partials is not None:
+        _write_rows(job, job.merge(partials), os.path.join(state_dir, "flushed"))
 
 
 def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | None = None) -> DataFrame:
