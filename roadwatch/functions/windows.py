@@ -28,7 +28,9 @@ def window_start(time_s: str | Column, length_s: int | Column) -> Column:
 def window_index(time_s: str | Column, length_s: int, shift_s: int = 0) -> Column:
     """``floor((time_s - shift_s) / length_s)`` as BIGINT."""
     t = _col(time_s).cast("bigint") - F.lit(int(shift_s)).cast("bigint")
-    return (t - F.pmod(t, F.lit(int(length_s)).cast("bigint"))) / F.lit(int(length_s))
+    length = F.lit(int(length_s)).cast("bigint")
+    # The numerator is an exact multiple of the length, so the quotient is exact.
+    return ((t - F.pmod(t, length)) / length).cast("bigint")
 
 
 def event_time(time_s: str | Column) -> Column:

@@ -58,7 +58,8 @@ def delay_cutoffs(seconds: DataFrame, window_s: int, delays: list[int]) -> DataF
     or past its end plus the delay.
     """
     with_delay = seconds.select("time_s", "min_seq", F.explode(F.array(*[F.lit(int(d)) for d in delays])).alias("delay_s"))
-    shifted = F.floor((F.col("time_s").cast("bigint") - F.col("delay_s")) / F.lit(int(window_s))).cast("bigint")
+    shifted_t = F.col("time_s").cast("bigint") - F.col("delay_s").cast("bigint")
+    shifted = ((shifted_t - F.pmod(shifted_t, F.lit(int(window_s)).cast("bigint"))) / F.lit(int(window_s))).cast("bigint")
     later = (with_delay.groupBy("delay_s", shifted.alias("idx"))
              .agg(F.min("min_seq").alias("m"))
              .select("delay_s", "idx", "m", F.lit(0).alias("is_query"), F.lit(None).cast("bigint").alias("w")))
