@@ -56,6 +56,7 @@ class WindowJob:
     merge: Callable[[DataFrame], DataFrame]
     delay_s: int = 0
     outputs: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    csv_columns: list[str] = field(default_factory=list)
 
 
 # --- partial and merge steps of the three jobs ------------------------------
@@ -115,7 +116,7 @@ def exit_lane_job(delay_s: int = 0) -> WindowJob:
         name="exit_lane", window_s=HOUR_S, delay_s=delay_s,
         passing=lambda df: exit_lane(complete(df, ["time_s", "seq", "xway", "lane"])),
         partial=lambda df: _first_partial(df, ["window_start"], ["xway", "lane"]),
-        merge=_exit_lane_merge)
+        merge=_exit_lane_merge, csv_columns=["first_time_s", "xway", "lane", "n_reports"])
 
 
 def speeding_job(window_s: int = traffic.SPEEDING_WINDOW_S, speed_limit: int = traffic.SPEED_LIMIT,
@@ -124,7 +125,7 @@ def speeding_job(window_s: int = traffic.SPEEDING_WINDOW_S, speed_limit: int = t
         name="speeding", window_s=window_s, delay_s=delay_s,
         passing=lambda df: speeding(complete(df, ["time_s", "seq", "vid", "speed", "xway", "dir", "seg"]),
                                     speed_limit, start_seg, end_seg),
-        partial=_speeding_partial, merge=_speeding_merge)
+        partial=_speeding_partial, merge=_speeding_merge, csv_columns=["first_time_s", "xway", "n_reports", "vids"])
 
 
 def vehicle_speed_job(segment: int = traffic.WATCHED_SEGMENT, delay_s: int = 0) -> WindowJob:
@@ -132,7 +133,7 @@ def vehicle_speed_job(segment: int = traffic.WATCHED_SEGMENT, delay_s: int = 0)
     return WindowJob(
         name="vehicle_speed", window_s=HOUR_S, delay_s=delay_s,
         passing=lambda df: in_segment(complete(df, ["time_s", "seq", "vid", "speed", "xway", "seg"]), segment),
-        partial=_vehicle_partial, merge=_vehicle_merge,
+        partial=_vehicle_partial, merge=_vehicle_merge, csv_columns=["vid", "xway", "avg_speed"],
         outputs={"vehicles": lambda rows: rows.select("window_start", "vid", "xway", "avg_speed"),
                  "fastest": lambda rows: rows.where(F.col("fastest")).select("window_start", "vid", "xway", "avg_speed")})
 
@@ -195,7 +196,8 @@ def _read_partials(spark: SparkSession, state_dir: str, starts: list[int]) -> Da
     return spark.read.option("basePath", base).parquet(*paths)
 
 
-def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: int) -> None:
+def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: int,
+                  csv_dir: str | None = None) -> None:
     """Apply one micro-batch of reports: drop late ones, store partials, emit closed windows.
 
     Partials are stored per (window, batch) with dynamic partition overwrite,
@@ -231,43 +233,52 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
             partials = _read_partials(spark, state_dir, closing)
             if partials is not None:
                 _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
-                            _batch_path(state_dir, "emitted", batch_id))
+                            _batch_path(state_dir, "emitted", batch_id),
+                            None if csv_dir is None else _batch_path(csv_dir, "", batch_id))
         spark.createDataFrame([(new_min, new_max)], "min_time_s int, max_time_s int").write.mode("overwrite").parquet(
             _batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
 
 
-def _write_rows(job: WindowJob, rows: DataFrame, path: str) -> None:
-    if not job.outputs:
-        rows.write.mode("overwrite").parquet(path)
-        return
+def _write_rows(job: WindowJob, rows: DataFrame, path: str, csv_path: str | None = None) -> None:
+    """Write merged window rows (each output of the job) as Parquet, and optionally as CSV.
+
+    The CSV copy is headerless and has the job's plain output columns (no
+    window bounds), one folder per output.
+    """
+    outputs = job.outputs or {"": lambda r: r}
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, select in job.outputs.items():
-            select(rows).write.mode("overwrite").parquet(os.path.join(path, name))
+        for name, select in outputs.items():
+            selected = select(rows)
+            selected.write.mode("overwrite").parquet(os.path.join(path, name) if name else path)
+            if csv_path:
+                target = os.path.join(csv_path, name) if name else csv_path
+                selected.select(*job.csv_columns).write.mode("overwrite").csv(target, header=False)
     finally:
         rows.unpersist()
 
 
 def start(spark: SparkSession, job: WindowJob, feed_dir: str, state_dir: str, checkpoint_dir: str,
-          max_files_per_trigger: int = 1, available_now: bool = True, schema: str | StructType = REPORT_SCHEMA
-          ) -> StreamingQuery:
+          max_files_per_trigger: int = 1, available_now: bool = True, schema: str | StructType = REPORT_SCHEMA,
+          csv_dir: str | None = None) -> StreamingQuery:
     """Start ``job`` over the report files landing in ``feed_dir``.
 
     ``available_now`` processes what is there and stops (a bounded replay);
-    otherwise the query keeps polling for new files.
+    otherwise the query keeps polling for new files. With ``csv_dir`` every
+    emitted window is also written there as headerless CSV, per batch.
     """
     source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
               .option("recursiveFileLookup", "true").parquet(feed_dir).withColumn("seq", F.col("report_id")))
     writer = (source.writeStream.queryName(f"roadwatch_{job.name}")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: process_batch(job, state_dir, df, batch_id)))
+              .foreachBatch(lambda df, batch_id: process_batch(job, state_dir, df, batch_id, csv_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def flush(spark: SparkSession, job: WindowJob, state_dir: str) -> None:
+def flush(spark: SparkSession, job: WindowJob, state_dir: str, csv_dir: str | None = None) -> None:
     """End of input: emit every window that still holds counted reports."""
     progress = os.path.join(state_dir, "progress")
     if not _fs_exists(spark, progress):
@@ -277,7 +288,8 @@ def flush(spark: SparkSession, job: WindowJob, state_dir: str) -> None:
     still_open = [w for w in _window_dirs(spark, state_dir) if lo is None or w + job.window_s > lo]
     partials = _read_partials(spark, state_dir, still_open)
     if partials is not None:
-        _write_rows(job, job.merge(partials), os.path.join(state_dir, "flushed"))
+        _write_rows(job, job.merge(partials), os.path.join(state_dir, "flushed"),
+                    None if csv_dir is None else os.path.join(csv_dir, "flushed"))
 
 
 def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | None = None) -> DataFrame:

@@ -28,8 +28,8 @@ def all_rows(spark, job, state, output=None):
     return sorted(tuple(r) for r in feed_streams.emitted(spark, job, state, output).collect())
 
 
-def run(spark, job, feed, state, ckpt):
-    feed_streams.start(spark, job, feed, state, ckpt).awaitTermination()
+def run(spark, job, feed, state, ckpt, csv_dir=None):
+    feed_streams.start(spark, job, feed, state, ckpt, csv_dir=csv_dir).awaitTermination()
 
 
 def feed_chunks():
@@ -38,21 +38,24 @@ def feed_chunks():
 
 
 def test_stream_equals_exact_batch_and_survives_restart(spark, scratch_dir):
-    feed, state, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "state", "ckpt"))
+    feed, state, ckpt, csv = (os.path.join(scratch_dir, p) for p in ("feed", "state", "ckpt", "csv"))
     os.makedirs(feed)
     job = feed_streams.exit_lane_job()
     chunks = feed_chunks()
     # First run sees two files, the second run (same checkpoint) the rest.
     for i, (lines, first) in enumerate(chunks[:2]):
         land_feed(spark, feed, lines, first, 1_600_000_000 + i)
-    run(spark, job, feed, state, ckpt)
+    run(spark, job, feed, state, ckpt, csv)
     for i, (lines, first) in enumerate(chunks[2:], start=2):
         land_feed(spark, feed, lines, first, 1_600_000_000 + i)
-    run(spark, job, feed, state, ckpt)
-    feed_streams.flush(spark, job, state)
+    run(spark, job, feed, state, ckpt, csv)
+    feed_streams.flush(spark, job, state, csv)
     reports = golden_reports(spark, GOLDEN_LINES + LATE_LINES)
     expected = sorted(tuple(r) for r in watermarked.exit_lane_stream(reports).collect())
     assert all_rows(spark, job, state) == expected
+    written = sorted(line.strip() for root, _, files in os.walk(csv) for f in files if f.endswith(".csv")
+                     for line in open(os.path.join(root, f)) if line.strip())
+    assert written == sorted(",".join(str(v) for v in row[1:]) for row in expected)
     assert feed_streams.dropped_count(spark, state) == 1  # time 20 arrives after time 3600
 
 
