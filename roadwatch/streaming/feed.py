@@ -193,7 +193,10 @@ def _read_partials(spark: SparkSession, state_dir: str, starts: list[int]) -> Da
     paths = [os.path.join(base, f"window_start={w}") for w in sorted(starts)]
     if not paths:
         return None
-    return spark.read.option("basePath", base).parquet(*paths)
+    # Partition discovery infers small numbers as INT; restore the key types.
+    return (spark.read.option("basePath", base).parquet(*paths)
+            .withColumn("window_start", F.col("window_start").cast("bigint"))
+            .withColumn("batch_id", F.col("batch_id").cast("bigint")))
 
 
 def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: int,
@@ -223,8 +226,6 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
             partial = partial.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_start", "batch_id").parquet(os.path.join(state_dir, "partials")))
-        spark.createDataFrame([(int(stats["n_late"] or 0),)], "n_dropped bigint").write.mode("overwrite").parquet(
-            _batch_path(state_dir, "dropped", batch_id))
         if new_max is not None:
             hi = new_max - job.delay_s
             lo = None if prev_max is None else prev_max - job.delay_s
@@ -235,7 +236,8 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
                 _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
                             _batch_path(state_dir, "emitted", batch_id),
                             None if csv_dir is None else _batch_path(csv_dir, "", batch_id))
-        spark.createDataFrame([(new_min, new_max)], "min_time_s int, max_time_s int").write.mode("overwrite").parquet(
+        spark.createDataFrame([(new_min, new_max, int(stats["n_late"] or 0))],
+                              "min_time_s int, max_time_s int, n_dropped bigint").write.mode("overwrite").parquet(
             _batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
@@ -319,7 +321,7 @@ def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | N
 
 def dropped_count(spark: SparkSession, state_dir: str) -> int:
     """Late reports dropped so far."""
-    path = os.path.join(state_dir, "dropped")
+    path = os.path.join(state_dir, "progress")
     if not _fs_exists(spark, path):
         return 0
     return int(spark.read.parquet(path).agg(F.sum("n_dropped")).collect()[0][0] or 0)
