@@ -17,13 +17,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.operators.sizing import broadcast_if_bounded
+
+
+def block_count_bound(spark: SparkSession, files_df: DataFrame) -> int:
+    """Upper bound on the file blocks (splits) Spark reads for a file scan.
+
+    Uses only file-index metadata: the number of files, their total size and
+    the split size Spark derives from its file settings and parallelism.
+    """
+    conf = spark._jsparkSession.sessionState().conf()
+    max_bytes = int(conf.filesMaxPartitionBytes())
+    open_cost = int(conf.filesOpenCostInBytes())
+    n_files = len(files_df.inputFiles())
+    total = int(str(files_df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    per_core = (total + n_files * open_cost) // max(spark.sparkContext.defaultParallelism, 1)
+    split = max(min(max_bytes, max(open_cost, per_core)), 1)
+    return n_files + total // split + 1
+
 
 def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to: str | None = None) -> DataFrame:
     """``file_name, line_no (1-based), line`` for every line under ``path`` (one path or a list).
 
     ``file_name`` is the full file URI, or the path below ``relative_to``.
     """
-    raw = (spark.read.option("lineSep", "\n").text(path)
+    text = spark.read.option("lineSep", "\n").text(path)
+    raw = (text
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("row_id"),
@@ -33,6 +52,9 @@ def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to:
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("file_name", "block_start", "first_row_id",
                            F.coalesce(F.sum("n_block").over(earlier), F.lit(0)).alias("lines_before"))
+    # One row per file block: broadcast when the block count, bounded from the
+    # file listing, is small, so the lines themselves are never shuffled.
+    blocks = broadcast_if_bounded(blocks, block_count_bound(spark, text))
     lines = (raw.join(blocks, ["file_name", "block_start"])
              .select("file_name",
                      (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
