@@ -127,28 +127,40 @@ def speeding_vehicles_approx(reports: DataFrame, window_s: int = SPEEDING_WINDOW
                  F.approx_count_distinct("vid", rsd).cast("double").alias("approx_vehicles")))
 
 
-def speeding_check_sweep(reports: DataFrame, checks: DataFrame, max_parameter_sets: int = 100_000) -> DataFrame:
+def speeding_check_sweep(reports: DataFrame, checks: DataFrame, max_parameter_sets: int = 100_000,
+                         max_segment_pairs: int = 2_000_000) -> DataFrame:
     """The speeding report for every parameter set in ``checks`` in one pass.
 
     Identical parameter sets are computed once and fanned out to their ids.
-    The parameter sets are broadcast (their number is checked against
-    ``max_parameter_sets``), so reports are matched against every set without
-    a shuffle; each report is then grouped per (parameter set, window).
-    Checks with ``window_s < 1`` produce no rows. Columns: check_id,
-    window_start, first_time_s, xway, n_reports, vids.
+    Each distinct set is expanded over the segments of its range (a reversed
+    range expands to nothing) and broadcast, so every report probes a hash
+    table on ``seg`` and meets only the sets that cover its segment; the
+    speed test follows. The number of sets and the size of the expansion are
+    checked first; an expansion beyond ``max_segment_pairs`` matches reports
+    against the broadcast ranges instead. Reports are then grouped per
+    (parameter set, window). Checks with ``window_s < 1`` produce no rows.
+    Columns: check_id, window_start, first_time_s, xway, n_reports, vids.
     """
     params_cols = ["window_s", "speed_limit", "start_seg", "end_seg"]
     valid = checks.where(F.col("window_s") >= 1).select("check_id", *params_cols)
-    params = valid.select(*params_cols).distinct()
     n_checks = valid.count()
     if n_checks > max_parameter_sets:
         raise ValueError(f"{n_checks} parameter sets exceed the broadcast bound {max_parameter_sets}")
-    p = params.alias("p")
-    kept = (complete(reports, _SPEEDING_READS).alias("r")
-            .join(F.broadcast(p), (F.col("r.dir") == 0) & (F.col("r.seg") >= F.col("p.start_seg"))
-                  & (F.col("r.seg") <= F.col("p.end_seg")) & (F.col("r.speed") > F.col("p.speed_limit")))
-            .select(*[F.col(f"p.{c}").alias(c) for c in params_cols], "time_s", "seq", "vid", "xway",
-                    window_start("time_s", F.col("p.window_s").cast("bigint")).alias("window_start")))
+    params = valid.select(*params_cols).distinct()
+    width = F.greatest(F.col("end_seg").cast("bigint") - F.col("start_seg").cast("bigint") + 1, F.lit(0))
+    pairs = params.agg(F.sum(width).alias("n")).first()["n"] or 0
+    eastbound = complete(reports, _SPEEDING_READS).where(F.col("dir") == 0).alias("r")
+    if pairs <= max_segment_pairs:
+        by_seg = params.select(*params_cols, F.explode(F.sequence("start_seg", "end_seg")).alias("seg"))
+        by_seg = by_seg.where(F.col("start_seg") <= F.col("end_seg")).alias("p")
+        matched = eastbound.join(F.broadcast(by_seg), F.col("r.seg") == F.col("p.seg"))
+    else:
+        p = params.alias("p")
+        matched = eastbound.join(F.broadcast(p), (F.col("r.seg") >= F.col("p.start_seg"))
+                                 & (F.col("r.seg") <= F.col("p.end_seg")))
+    kept = (matched.where(F.col("r.speed") > F.col("p.speed_limit"))
+            .select(*[F.col(f"p.{c}").alias(c) for c in params_cols], "r.time_s", "r.seq", "r.vid", "r.xway",
+                    window_start("r.time_s", F.col("p.window_s").cast("bigint")).alias("window_start")))
     per_param = ordered_vehicle_lists(kept, [*params_cols, "window_start"])
     return (per_param.join(F.broadcast(valid), params_cols)
             .select("check_id", "window_start", "first_time_s", "xway", "n_reports", "vids"))
