@@ -108,3 +108,25 @@ def test_landing_typed_load_stream(spark, scratch_dir):
                         for r in landing_streams.read_output(spark, bad).collect())
     assert quarantine == [("landing/run-1.dat", 2, [0, 1, 2, 3, 4, 5, 6]),
                           ("landing/run-2.dat", 1, [0, 1, 2, 3, 4, 5, 6])]
+
+
+def test_native_watermark_streams_on_an_ordered_feed(spark, scratch_dir):
+    from roadwatch.streaming import native
+
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    # A time-ordered feed: the built-in watermark then drops nothing.
+    ordered = sorted(GOLDEN_LINES, key=lambda line: int(line.split(",")[0]))
+    for i, start in enumerate(range(0, len(ordered), 3)):
+        land_feed(spark, feed, ordered[start:start + 3], start + 1, 1_600_000_000 + i)
+    reports = golden_reports(spark, ordered)
+    for name, query in (("exit", native.exit_lane_counts), ("speed", native.vehicle_avg_speed)):
+        out, ckpt = os.path.join(scratch_dir, name), os.path.join(scratch_dir, name + "-ckpt")
+        native.start(query(native.report_stream(spark, feed)), out, ckpt).awaitTermination()
+        got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+        batch = traffic.exit_lane_counts(reports) if name == "exit" else traffic.vehicle_avg_speed(reports)
+        # Append mode holds back windows the watermark (latest passing report) has not passed.
+        fields = [[int(x) for x in line.split(",")] for line in ordered]
+        last = max(f[0] for f in fields if (f[4] == 4 if name == "exit" else f[6] == 5))
+        want = sorted(tuple(r) for r in batch.collect() if r.window_start + 3600 <= last)
+        assert got == want
