@@ -12,7 +12,7 @@ segment, per landing file or per parameter set without another pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import (
@@ -32,19 +32,20 @@ def with_window(df: DataFrame, window_s: int = HOUR_S) -> DataFrame:
     return df.withColumn("window_start", window_start("time_s", window_s))
 
 
-def first_report_counts(df: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
+def first_report_counts(df: DataFrame, keys: list[str], labels: list[str],
+                        extra: dict[str, Column] | None = None) -> DataFrame:
     """Per ``keys``: the first report's time and ``labels``, and the report count.
 
-    Output: ``keys..., first_time_s, labels..., n_reports``.
+    Output: ``keys..., first_time_s, labels..., n_reports`` (plus the named ``extra`` aggregates).
     """
     key = order_key("time_s", "seq")
     aggs = [F.min("time_s").alias("first_time_s")]
     aggs += [first_by(c, key).alias(c) for c in labels]
     aggs.append(F.count(F.lit(1)).alias("n_reports"))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *[agg.alias(name) for name, agg in (extra or {}).items()])
 
 
-def ordered_vehicle_lists(df: DataFrame, keys: list[str]) -> DataFrame:
+def ordered_vehicle_lists(df: DataFrame, keys: list[str], carry_sum: str | None = None) -> DataFrame:
     """Per ``keys``: first report's time and expressway, count, and the ordered id list.
 
     The list holds every kept report's ``vid`` in ``(time_s, seq)`` order,
@@ -54,34 +55,41 @@ def ordered_vehicle_lists(df: DataFrame, keys: list[str]) -> DataFrame:
     group concatenates its per-second pieces in time order. The second step
     handles at most one piece per second of the window.
 
-    Output: ``keys..., first_time_s, xway, n_reports, vids``.
+    Output: ``keys..., first_time_s, xway, n_reports, vids`` (plus the sum of
+    the numeric column ``carry_sum`` under the same name, when given).
     """
+    carried = [] if carry_sum is None else [F.sum(carry_sum).alias(carry_sum)]
     per_second = (df.groupBy(*keys, "time_s")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.min_by("xway", "seq").alias("xway"),
-                       F.sort_array(F.collect_list(F.struct("seq", "vid"))).alias("ids"))
-                  .select(*keys, "time_s", "n", "xway", join_ids(F.col("ids.vid")).alias("piece")))
+                       F.sort_array(F.collect_list(F.when(F.col("seq").isNotNull(), F.struct("seq", "vid"))))
+                       .alias("ids"), *carried)
+                  .select(*keys, "time_s", "n", "xway", join_ids(F.col("ids.vid")).alias("piece"),
+                          *([] if carry_sum is None else [carry_sum])))
     return (per_second.groupBy(*keys)
             .agg(F.min("time_s").alias("first_time_s"),
                  F.min_by("xway", "time_s").alias("xway"),
                  F.sum("n").alias("n_reports"),
-                 F.sort_array(F.collect_list(F.struct("time_s", "piece"))).alias("pieces"))
+                 F.sort_array(F.collect_list(F.struct("time_s", "piece"))).alias("pieces"), *carried)
             .select(*keys, "first_time_s", "xway", "n_reports",
-                    bracket(F.array_join(F.col("pieces.piece"), "-")).alias("vids")))
+                    bracket(F.array_join(F.col("pieces.piece"), "-")).alias("vids"),
+                    *([] if carry_sum is None else [carry_sum])))
 
 
-def vehicle_speed_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+def vehicle_speed_rows(df: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
     """Per ``keys`` (which include ``vid``): first report's expressway and truncated mean speed.
 
     Output: ``keys..., xway, n_reports, avg_speed``. The mean is the speed
     sum ``div`` the report count, so 80.5 gives 80.
     """
     key = order_key("time_s", "seq")
+    extra = extra or {}
     return (df.groupBy(*keys)
             .agg(first_by("xway", key).alias("xway"),
                  F.sum("speed").alias("speed_total"),
-                 F.count(F.lit(1)).alias("n_reports"))
-            .select(*keys, "xway", "n_reports", truncated_mean("speed_total", "n_reports").alias("avg_speed")))
+                 F.count(F.lit(1)).alias("n_reports"), *[agg.alias(name) for name, agg in extra.items()])
+            .select(*keys, "xway", "n_reports", truncated_mean("speed_total", "n_reports").alias("avg_speed"),
+                    *extra))
 
 
 def fastest_rows(avg_rows: DataFrame, keys: list[str]) -> DataFrame:
