@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions import HOUR_S, check_window_length, window_start
+from roadwatch.functions import HOUR_S, check_window_length, speed_rank_key, window_start
 from roadwatch.operators.filters import EXIT_LANE, complete, exit_lane, in_segment, speeding
 from roadwatch.operators.sizing import broadcast_if_bounded, window_count_bound
 from roadwatch.operators.windowed import (
@@ -197,7 +197,11 @@ def vehicle_speed_with_fastest(reports: DataFrame, segment: int = WATCHED_SEGMEN
     small aggregate over it, broadcast back (one row per window).
     """
     rows = vehicle_avg_speed(reports, segment, window_s)
-    winners = fastest_rows(rows, ["window_start"]).select("window_start", "vid", F.lit(True).alias("fastest"))
+    # The winner keeps every column of ``rows`` so both branches share one
+    # plan and Spark reuses the per-vehicle aggregate instead of recomputing it.
+    rank = speed_rank_key("avg_speed", "vid")
+    winners = (rows.groupBy("window_start").agg(F.max_by(F.struct("vid", "xway", "avg_speed"), rank).alias("w"))
+               .select("window_start", F.col("w.vid").alias("vid"), F.lit(True).alias("fastest")))
     # Joined on (window_start, vid): the per-vehicle rows keep the partitioning
     # of their own aggregate, and no window's rows meet in one task.
     return (rows.join(winners, ["window_start", "vid"], "left")
