@@ -41,7 +41,7 @@ def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to:
 
     ``file_name`` is the full file URI, or the path below ``relative_to``.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     raw = (text
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
