@@ -293,7 +293,7 @@ def segment_hourly_speed(reports: DataFrame, window_s: int = HOUR_S) -> DataFram
                     F.expr("CAST(speed_total DIV n_reports AS INT)").alias("avg_speed")))
 
 
-def segment_speed_quantiles_approx(reports: DataFrame, window_s: int = HOUR_S, accuracy: int = 10_000) -> DataFrame:
+def segment_speed_quantiles_approx(reports: DataFrame, window_s: int = HOUR_S, accuracy: int = 1_000) -> DataFrame:
     """Per window and segment: exact speed count and approximate median and 90th percentile.
 
     ``percentile_approx`` keeps a bounded sketch per group (relative rank
@@ -330,8 +330,9 @@ def feed_quality_profile(reports: DataFrame, window_s: int = HOUR_S) -> DataFram
                   .agg(F.count(F.lit(1)).alias("copies"),
                        F.sum(F.col("speed").isNull().cast("bigint")).alias("null_speed"),
                        F.sum(F.col("pos").isNull().cast("bigint")).alias("null_pos")))
+    # Copies of a report are equal rows, so each (report_id, vid) group is one report.
     return (per_report.groupBy("window_start")
-            .agg(F.sum("copies").alias("n_rows"), F.countDistinct("report_id").alias("n_reports"),
+            .agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_reports"),
                  F.sum("null_speed").alias("n_null_speed"), F.sum("null_pos").alias("n_null_pos"),
                  F.countDistinct("vid").alias("n_vehicles"))
             .select("window_start", "n_rows", "n_reports", (F.col("n_rows") - F.col("n_reports")).alias("n_repeats"),
