@@ -1,10 +1,12 @@
-"""Order keys that keep "first report" and arg-max aggregates hash-based.
+"""Order keys for "first report" and arg-max aggregates.
 
 "First" means the earliest report by ``(time_s, seq)``, where ``seq`` is the
-arrival sequence (``report_id`` or a line number). ``min_by`` over a struct key
-forces Spark into a sort-based aggregate, which sorts every input row on the
-map side. Packing the pair into one DECIMAL(38,0) keeps the order exact and
-lets Spark use a hash aggregate with partial (map-side) combine.
+arrival sequence (``report_id`` or a line number). Where groups are few (per
+window), the first report is found in two hash-aggregation steps with plain
+integer keys (see :mod:`roadwatch.operators.windowed`). Where groups are many
+and small (per vehicle), ``min_by`` over the struct ``(time_s, seq)`` is used:
+measured on 8.5 million reports it beat an exact DECIMAL packing of the pair,
+whose arithmetic costs more than the sort-based aggregate it avoids.
 """
 
 from __future__ import annotations
@@ -12,21 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 10**20 exceeds every shifted BIGINT sequence value (at most 2**64 - 1), and a
-# 32-bit time times 10**20 still fits in 38 digits, so the packing is exact.
-_SEQ_SPAN = "100000000000000000000BD"
-_SEQ_SHIFT = "9223372036854775808BD"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def order_key(time_s: str | Column, seq: str | Column) -> Column:
-    """Exact lexicographic key for ``(time_s, seq)`` as one DECIMAL(38,0)."""
-    t = _col(time_s).cast("decimal(38,0)")
-    s = _col(seq).cast("decimal(38,0)")
-    return (t * F.expr(_SEQ_SPAN) + (s + F.expr(_SEQ_SHIFT))).cast("decimal(38,0)")
+    """The struct ``(time_s, seq)``, which orders lexicographically."""
+    return F.struct(_col(time_s).alias("time_s"), _col(seq).alias("seq"))
 
 
 def first_by(value: str | Column, key: Column) -> Column:

@@ -2,9 +2,7 @@
 
 Each function takes a report DataFrame with ``time_s`` and an arrival
 sequence ``seq`` and returns one row per window (and key). "First" always
-means the earliest report by ``(time_s, seq)``; it is taken with ``min_by``
-over a packed DECIMAL key so the aggregate stays hash-based with a map-side
-partial step. Counts and sums are BIGINT.
+means the earliest report by ``(time_s, seq)``. Counts and sums are BIGINT.
 
 Extra grouping keys (``keys``) let the same code run per expressway, per
 segment, per landing file or per parameter set without another pass.
@@ -12,7 +10,7 @@ segment, per landing file or per parameter set without another pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import (
@@ -33,16 +31,24 @@ def with_window(df: DataFrame, window_s: int = HOUR_S) -> DataFrame:
 
 
 def first_report_counts(df: DataFrame, keys: list[str], labels: list[str],
-                        extra: dict[str, Column] | None = None) -> DataFrame:
+                        sums: list[str] | None = None) -> DataFrame:
     """Per ``keys``: the first report's time and ``labels``, and the report count.
 
-    Output: ``keys..., first_time_s, labels..., n_reports`` (plus the named ``extra`` aggregates).
+    Two hash aggregates with integer order keys: first per group and second
+    (the label of the lowest ``seq``), then per group (the label of the
+    earliest second). Each step combines map-side, so a group holding a large
+    share of the rows is reduced before any shuffle.
+
+    Output: ``keys..., first_time_s, labels..., n_reports`` (plus the sum of
+    each column in ``sums``, under its own name).
     """
-    key = order_key("time_s", "seq")
-    aggs = [F.min("time_s").alias("first_time_s")]
-    aggs += [first_by(c, key).alias(c) for c in labels]
-    aggs.append(F.count(F.lit(1)).alias("n_reports"))
-    return df.groupBy(*keys).agg(*aggs, *[agg.alias(name) for name, agg in (extra or {}).items()])
+    sums = sums or []
+    per_second = df.groupBy(*keys, "time_s").agg(
+        *[F.min_by(c, "seq").alias(c) for c in labels], F.count(F.lit(1)).alias("n"),
+        *[F.sum(c).alias(c) for c in sums])
+    return per_second.groupBy(*keys).agg(
+        F.min("time_s").alias("first_time_s"), *[F.min_by(c, "time_s").alias(c) for c in labels],
+        F.sum("n").alias("n_reports"), *[F.sum(c).alias(c) for c in sums])
 
 
 def ordered_vehicle_lists(df: DataFrame, keys: list[str], carry_sum: str | None = None) -> DataFrame:
@@ -76,20 +82,20 @@ def ordered_vehicle_lists(df: DataFrame, keys: list[str], carry_sum: str | None
                     *([] if carry_sum is None else [carry_sum])))
 
 
-def vehicle_speed_rows(df: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+def vehicle_speed_rows(df: DataFrame, keys: list[str], sums: list[str] | None = None) -> DataFrame:
     """Per ``keys`` (which include ``vid``): first report's expressway and truncated mean speed.
 
     Output: ``keys..., xway, n_reports, avg_speed``. The mean is the speed
     sum ``div`` the report count, so 80.5 gives 80.
     """
     key = order_key("time_s", "seq")
-    extra = extra or {}
+    sums = sums or []
     return (df.groupBy(*keys)
             .agg(first_by("xway", key).alias("xway"),
                  F.sum("speed").alias("speed_total"),
-                 F.count(F.lit(1)).alias("n_reports"), *[agg.alias(name) for name, agg in extra.items()])
+                 F.count(F.lit(1)).alias("n_reports"), *[F.sum(c).alias(c) for c in sums])
             .select(*keys, "xway", "n_reports", truncated_mean("speed_total", "n_reports").alias("avg_speed"),
-                    *extra))
+                    *sums))
 
 
 def fastest_rows(avg_rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -22,13 +22,19 @@ def test_no_python_and_pruned_scan(spark, data_dir, name):
     assert "pos:" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-@pytest.mark.parametrize("name", ["exit_lane_counts", "vehicle_avg_speed", "fastest_vehicle"])
-def test_first_and_argmax_use_hash_aggregate(spark, data_dir, name):
+@pytest.mark.parametrize("name", ["exit_lane_counts", "speeding_reports", "exit_lane_counts_by_xway"])
+def test_per_window_aggregates_are_hash_based(spark, data_dir, name):
     text = plan_text(getattr(feed, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "SortAggregate" not in text
     assert "HashAggregate" in text
 
 
+@pytest.mark.parametrize("name", ["exit_lane_counts", "vehicle_avg_speed", "fastest_vehicle"])
+def test_first_report_is_combined_before_the_shuffle(spark, data_dir, name):
+    text = plan_text(getattr(feed, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "partial_min_by" in text
+
+
 def test_filters_reach_the_scan(spark, data_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
