@@ -120,13 +120,19 @@ def test_native_watermark_streams_on_an_ordered_feed(spark, scratch_dir):
     for i, start in enumerate(range(0, len(ordered), 3)):
         land_feed(spark, feed, ordered[start:start + 3], start + 1, 1_600_000_000 + i)
     reports = golden_reports(spark, ordered)
-    for name, query in (("exit", native.exit_lane_counts), ("speed", native.vehicle_avg_speed)):
+    fields = [[int(x) for x in line.split(",")] for line in ordered]
+    cases = {
+        "exit": (native.exit_lane_counts, traffic.exit_lane_counts(reports), 3600, lambda f: f[4] == 4),
+        "speed": (native.vehicle_avg_speed, traffic.vehicle_avg_speed(reports), 3600, lambda f: f[6] == 5),
+        "speeding": (lambda r: native.speeding_reports(r, window_s=60, speed_limit=90, start_seg=4, end_seg=6),
+                     traffic.speeding_reports(reports, window_s=60, speed_limit=90, start_seg=4, end_seg=6), 60,
+                     lambda f: f[5] == 0 and 4 <= f[6] <= 6 and f[2] > 90),
+    }
+    for name, (query, batch, window_s, passes) in cases.items():
         out, ckpt = os.path.join(scratch_dir, name), os.path.join(scratch_dir, name + "-ckpt")
         native.start(query(native.report_stream(spark, feed)), out, ckpt).awaitTermination()
         got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-        batch = traffic.exit_lane_counts(reports) if name == "exit" else traffic.vehicle_avg_speed(reports)
         # Append mode holds back windows the watermark (latest passing report) has not passed.
-        fields = [[int(x) for x in line.split(",")] for line in ordered]
-        last = max(f[0] for f in fields if (f[4] == 4 if name == "exit" else f[6] == 5))
-        want = sorted(tuple(r) for r in batch.collect() if r.window_start + 3600 <= last)
+        last = max(f[0] for f in fields if passes(f))
+        want = sorted(tuple(r) for r in batch.collect() if r.window_start + window_s <= last)
         assert got == want
