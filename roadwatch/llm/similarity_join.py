@@ -10,10 +10,13 @@ hashes among the first fifth of that order, so only those serve as keys:
 * the boundary is where enumerating subsets starts to cost more than scanning
   the lists, given how long lists of repeated shingles are in this corpus.
 
-All texts on one list meet at the list's smallest id. Texts that meet at the
-same id are compared there exactly, by scanning the inverted lists of their
-whole sets, so the work is one row per text and meeting point and never one
-row per pair. A very large meeting is cut into parts that meet two by two.
+All texts on one list meet at the list's smallest id, so the work is one row per
+text and meeting, never one row per pair. First only a bitmap of each set
+arrives there. It has a bit for the parity of each slice of the hash range, and
+two bitmaps can't differ in more bits than the sets differ in shingles, so most
+chance meetings end here without missing a link. The texts that remain are
+compared exactly, by scanning the inverted lists of their whole sets. A very
+large meeting is cut into parts that meet two by two.
 """
 
 from __future__ import annotations
@@ -110,15 +113,53 @@ def join_keys(grams: np.ndarray, shingles: np.ndarray, counts: np.ndarray, bound
     return np.concatenate(keys)
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """A bit per slice of the hash range, set where the slice has an odd number of shingles; two to four bits a shingle."""
+    n = max(6, len(grams).bit_length() + 1)
+    odd = np.bincount((grams >> np.uint64(64 - n)).astype(np.int64), minlength=1 << n) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def may_link(sizes: np.ndarray, bits: list[bytes]) -> np.ndarray:
+    """Which sets of one meeting have another that their sizes and bitmaps allow to be similar."""
+    keep = np.zeros(len(sizes), bool)
+    order = np.argsort(sizes, kind="stable")
+    widths = np.array([len(bits[i]) for i in order])
+    smaller, own_smaller = None, order[:0]
+    for width in np.unique(widths):
+        own = order[widths == width]
+        rows = np.frombuffer(b"".join([bits[i] for i in own]), np.uint64).reshape(len(own), -1)
+        _mark(keep, sizes, own, rows, own, rows)
+        if smaller is not None and 2 * smaller.shape[1] == rows.shape[1]:
+            # Neighbouring slices merge: the parity of two slices is the parity of their sum.
+            odd = np.unpackbits(rows.view(np.uint8), axis=1).reshape(len(own), -1, 2)
+            _mark(keep, sizes, own, np.packbits(odd[:, :, 0] ^ odd[:, :, 1], axis=1).view(np.uint64), own_smaller, smaller)
+        smaller, own_smaller = rows, own
+    return keep
+
+
+def _mark(keep: np.ndarray, sizes: np.ndarray, a: np.ndarray, a_bits: np.ndarray, b: np.ndarray, b_bits: np.ndarray) -> None:
+    """Mark all pairs from ``a`` and ``b`` (ascending sizes) that differ in at most a ninth of their sizes' sum."""
+    lows = np.searchsorted(sizes[b], np.ceil(0.8 * sizes[a]))
+    for k, low in enumerate(lows.tolist()):
+        high = k if a is b else len(b)
+        if low < high:
+            apart = np.bitwise_count(b_bits[low:high] ^ a_bits[k]).sum(1, dtype=np.int64)
+            near = 9 * apart <= sizes[b[low:high]] + sizes[a[k]]
+            if near.any():
+                keep[b[low:high][near]] = keep[a[k]] = True
+
+
 def _sets(shingles: np.ndarray, counts: np.ndarray, boundary: int):
-    """Per text: set size, two checksums that stand for the set, and its keys."""
+    """Per text: set size, two checksums that stand for the set, its bitmap and its keys."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, mixes, keys, ends = [], [], [], [], [0]
+            sizes, sums, mixes, bits, keys, ends = [], [], [], [], [], [0]
             for grams in shingle_sets(batch.column("text")):
                 sizes.append(len(grams))
                 sums.append(int(grams.sum(dtype=np.uint64)))
                 mixes.append(int(mix(grams ^ np.uint64(0xABCDEF)).sum(dtype=np.uint64)))
+                bits.append(parity_bits(grams))
                 own = join_keys(grams, shingles, counts, boundary)
                 keys.append(own)
                 ends.append(ends[-1] + len(own))
@@ -126,6 +167,7 @@ def _sets(shingles: np.ndarray, counts: np.ndarray, boundary: int):
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "sum1": np.array(sums, np.uint64).view(np.int64), "sum2": np.array(mixes, np.uint64).view(np.int64),
+                "bits": pa.array(bits, pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))})
     return of
 
@@ -157,22 +199,44 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
     return [(int(ids[i]), int(ids[g])) for i, g in enumerate(group) if g != i]
 
 
+def _meetings(batches: Iterator[pa.RecordBatch], column: str, read) -> Iterator[tuple[pa.Table, list]]:
+    """(rows without ``column``, its values as ``read``) for each meeting and cell, from rows sorted by these."""
+    held: list[pa.RecordBatch] = []
+    values: list = []
+    for batch in batches:
+        meeting, cell = batch.column("meeting").to_numpy(), batch.column("cell").to_numpy()
+        new = np.flatnonzero((meeting[1:] != meeting[:-1]) | (cell[1:] != cell[:-1])) + 1
+        own, plain = list(read(batch.column(column))), batch.drop_columns([column])
+        for a, b in zip([0, *new.tolist()], [*new.tolist(), batch.num_rows], strict=True):
+            if a == b:
+                continue
+            part = plain.slice(a, b - a)
+            if held and (held[0].column("meeting")[0], held[0].column("cell")[0]) != (part.column("meeting")[0], part.column("cell")[0]):
+                yield pa.Table.from_batches(held).combine_chunks(), values
+                held, values = [], []
+            held.append(part)
+            values = values + own[a:b] if values else own[a:b]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks(), values
+
+
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (meeting, cell, doc_id) of texts whose bitmaps allow a link in their meeting."""
+    for rows, bits in _meetings(batches, "bits", lambda c: c.to_pylist()):
+        keep = may_link(rows["n_shingles"].to_numpy(), bits)
+        if keep.any():
+            yield from rows.drop_columns(["n_shingles"]).filter(pa.array(keep)).combine_chunks().to_batches()
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of every meeting in rows sorted by meeting; holds one meeting at a time."""
-    def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        found = linked_groups(np.array(ids), sets) if len(ids) > 1 else []
-        return pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    """Links (a, b) of every meeting."""
+    for rows, sets in _meetings(batches, "text", shingle_sets):
+        if found := linked_groups(rows["doc_id"].to_numpy(), sets):
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
 
-    now, ids, sets = None, [], []
-    for batch in batches:
-        meetings = zip(batch.column("meeting").to_pylist(), batch.column("cell").to_pylist(), strict=True)
-        for key, doc, grams in zip(meetings, batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
-            if key != now:
-                yield links(ids, sets)
-                now, ids, sets = key, [], []
-            ids.append(doc)
-            sets.append(grams)
-    yield links(ids, sets)
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("meeting", "cell").sortWithinPartitions("meeting", "cell")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -190,10 +254,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shingles, counts = common_shingles(docs)
     scratch = Scratch(spark)
     sets = scratch.keep(docs.mapInArrow(_sets(shingles, counts, subset_boundary(counts)),
-                                        "doc_id long, n_shingles long, sum1 long, sum2 long, keys array<long>"))
+                                        "doc_id long, n_shingles long, sum1 long, sum2 long, bits binary, keys array<long>"))
     same_set = ["n_shingles", "sum1", "sum2"]
     usable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = sets.where(usable).groupBy(*same_set).agg(F.min(F.struct("doc_id", "keys")).alias("first"))
+    classes = sets.where(usable).groupBy(*same_set).agg(F.min(F.struct("doc_id", "bits", "keys")).alias("first"))
     lists = classes.select("first.doc_id", F.explode("first.keys").alias("key"))
     meetings = (lists.withColumn("meeting", F.min("doc_id").over(Window.partitionBy("key")))
                 .where("meeting <> doc_id").select("meeting", "doc_id").distinct())
@@ -205,13 +269,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .withColumn("cell", F.explode(F.expr(
                  "transform(sequence(0, coalesce(parts, 1) - 1), p -> least(p, part) * coalesce(parts, 1) + greatest(p, part))")))
              .select("doc_id", "meeting", "cell"))
-    texts = docs.where("doc_id IS NOT NULL").join(cells, "doc_id")
-    links = (texts.repartition("meeting", "cell").sortWithinPartitions("meeting", "cell")
-             .select("meeting", "cell", "doc_id", "text").mapInArrow(_compare, "a long, b long"))
+    sizes = classes.select("first.doc_id", "n_shingles", "first.bits")
+    screened = scratch.keep(_by_cell(cells.join(sizes, "doc_id").select("meeting", "cell", "doc_id", "n_shingles", "bits"))
+                            .mapInArrow(_screen, "meeting long, cell long, doc_id long"))
+    texts = docs.where("doc_id IS NOT NULL").join(screened, "doc_id").select("meeting", "cell", "doc_id", "text")
+    links = _by_cell(texts).mapInArrow(_compare, "a long, b long")
     groups = connected_components(spark, links)
     named = classes.select(*same_set, F.col("first.doc_id").alias("id")).join(groups, "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id"))
-    out = sets.drop("keys").join(named, same_set, "left").select(
+    out = sets.drop("keys", "bits").join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.when(usable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
     return scratch.finish(out)
 
