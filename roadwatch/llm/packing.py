@@ -27,7 +27,7 @@ from roadwatch.llm.common import Scratch
 
 WINDOW = 4096
 END_OF_TEXT = 2
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _SHIFT = 40
 
@@ -35,24 +35,54 @@ Filling = list[tuple[int, int]]
 
 
 class WordIds(dict):
-    """Token ids per word, for a tokenizer that never joins text across white space."""
+    """Token ids per word, for a lower-casing tokenizer that never joins text across white space.
+
+    The tokenizer sees each word once, in small letters and without a final
+    comma or stop, which are tokens of their own.
+    """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.gap_id, gap = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.gap = gap.content
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words in one go, with a special token between them."""
+        alone = [w for w in words if self.gap[:2] in w]  # may hold a special token
+        words = [w for w in words if self.gap[:2] not in w]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+        ids = np.array(self.tokenizer.encode_batch_fast([self.gap.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [-1, *np.flatnonzero(ids == self.gap_id).tolist(), len(ids)]
+        data = ids.tobytes()
+        self.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(words, cuts, cuts[1:], strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, little-endian unsigned 32-bit."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self))
+        new = set().union(*words).difference(self)
         if len(self) + len(new) > REMEMBERED:
             self.clear()
-            new = list(set().union(*words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            new = set().union(*words)
+        parts = {word: _simpler(word) for word in new}
+        self.learn(list({p for own in parts.values() for p in own}.difference(self)))
+        for word, own in parts.items():
+            if word not in self:
+                self[word] = b"".join([self[p] for p in own])
         return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
+def _simpler(word: str) -> tuple[str, ...]:
+    """The word in parts that more words share and that give the same ids."""
+    # Beyond Latin-1, letters may combine or depend on their place, and those words stay as they are.
+    if "<|" in word or len(word) < 2 or max(word) > "\xff":
+        return (word,)
+    if word[-1] in ",." and word[-2].isalnum():
+        return word[:-1].lower(), word[-1]
+    return (word.lower(),)
+
+
 @lru_cache(maxsize=2)
 def word_ids(tokenizer: str) -> WordIds:
     """One memory of words per process."""
