@@ -23,14 +23,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from roadwatch.functions import window_index
+from roadwatch.functions import window_index, window_start
 from roadwatch.operators.sizing import broadcast_if_bounded, window_count_bound
 
-# The largest per-second table that is shipped to tasks for an as-of lookup
-# (one entry per distinct second of event time; a day is 86,400).
-MAX_SECONDS_TABLE = 5_000_000
+# Sequence numbers per range of a running maximum.
+SEQ_RANGE = 200_000
 
 
 def per_second(passing: DataFrame) -> DataFrame:
@@ -90,48 +88,19 @@ def counted_reports(passing: DataFrame, window_s: int, delay_s: int = 0) -> Data
     return mark_late(passing, window_s, delay_s).where(~F.col("late")).drop("late")
 
 
-def _seconds_lookup(passing: DataFrame):
-    """Sorted ``(suffix_min_seq, time_s)`` arrays for an exact "watermark before" lookup.
+def with_watermark_before(passing: DataFrame, out_col: str = "watermark_s") -> DataFrame:
+    """``passing`` plus the largest ``time_s`` among reports with a smaller ``seq`` (null for the first).
 
-    For a sequence number ``q`` the watermark before it is the largest
-    ``time_s`` whose suffix minimum of ``seq`` is below ``q``. The table has
-    one entry per distinct second (bounded by the time span) and its size is
-    checked before it is shipped to tasks.
+    The running maximum is taken within ranges of ``seq``, which spread over
+    tasks; the maximum of all earlier ranges is carried in from a table with
+    one row per range.
     """
-    suffix = Window.orderBy(F.col("time_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    table = per_second(passing).select("time_s", F.min("min_seq").over(suffix).alias("suffix_min"))
-    n = table.count()
-    if n > MAX_SECONDS_TABLE:
-        raise ValueError(f"{n} distinct seconds exceed the lookup bound {MAX_SECONDS_TABLE}")
-    pdf = table.orderBy("time_s").toPandas()
-    return pdf["suffix_min"].to_numpy(), pdf["time_s"].to_numpy()
-
-
-def with_watermark_before(rows: DataFrame, passing: DataFrame, out_col: str = "watermark_s") -> DataFrame:
-    """Add the watermark (largest earlier passing ``time_s``, no delay) before each row of ``rows``.
-
-    ``rows`` must carry ``seq``; null when no earlier passing report exists.
-    The lookup is a vectorised binary search per Arrow batch against the
-    broadcast per-second table.
-    """
-    import numpy as np
-    import pandas as pd
-
-    suffix_min, times = _seconds_lookup(passing)
-    shared = rows.sparkSession.sparkContext.broadcast((suffix_min, times))
-    schema = StructType([*rows.schema.fields, StructField(out_col, IntegerType(), True)])
-
-    def lookup(batches):
-        sm, ts = shared.value
-        for pdf in batches:
-            idx = np.searchsorted(sm, pdf["seq"].to_numpy(), side="left")
-            wm = pd.array([None] * len(pdf), dtype="Int32")
-            hit = idx > 0
-            if hit.any():
-                wm[hit] = ts[idx[hit] - 1]
-            yield pdf.assign(**{out_col: wm})
-
-    return rows.mapInPandas(lookup, schema)
+    ranged = passing.withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
+    carried = ranged.groupBy("seq_range").agg(F.max("time_s").alias("top")).select("seq_range", F.max("top").over(
+        Window.orderBy("seq_range").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    within = Window.partitionBy("seq_range").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("within", F.max("time_s").over(within)).join(carried, "seq_range")
+            .withColumn(out_col, F.greatest("within", "carried")).drop("seq_range", "within", "carried"))
 
 
 def delay_drop_counts(rows: DataFrame, window_s: int, delays: list[int]) -> DataFrame:
@@ -164,36 +133,10 @@ def lateness_profile(rows: DataFrame, window_s: int) -> DataFrame:
     """Per window of a row's own time: rows, rows arriving out of order, largest lateness.
 
     A row's lateness is the largest earlier ``time_s`` minus its own, floored
-    at 0. Within one second the row with the largest ``seq`` has the largest
-    lateness, so the maximum is found per second on the small per-second
-    table (an as-of match of its largest ``seq`` against the suffix minima);
-    the late count joins each row to its second's "later rows" cutoff.
-    Columns: window_start, n_reports, n_late, max_lateness_s.
+    at 0. Columns: window_start, n_reports, n_late, max_lateness_s.
     """
-    seconds = per_second(rows)
-    after = Window.orderBy(F.col("time_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later_min = seconds.select("time_s", "max_seq", F.min("min_seq").over(after).alias("later_min"))
-    # Number of rows per window that arrived after a row with a larger time.
-    later_min_small = broadcast_if_bounded(later_min.select("time_s", "later_min"), window_count_bound(rows, 1))
-    late_rows = (rows.join(later_min_small, "time_s")
-                 .withColumn("is_late", F.coalesce(F.col("seq") > F.col("later_min"), F.lit(False)))
-                 .withColumn("window_start", F.col("time_s").cast("bigint") - F.pmod(F.col("time_s").cast("bigint"), F.lit(window_s)))
-                 .groupBy("window_start")
-                 .agg(F.count(F.lit(1)).alias("n_reports"), F.sum(F.col("is_late").cast("bigint")).alias("n_late")))
-    # Watermark before each second's last arrival: as-of over (suffix_min, time_s).
-    suffix = Window.orderBy(F.col("time_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    table = seconds.select(F.min("min_seq").over(suffix).alias("key"), F.lit(1).alias("kind"),
-                           F.col("time_s").alias("t_val"), F.lit(None).cast("int").alias("q_time"))
-    queries = seconds.select(F.col("max_seq").alias("key"), F.lit(0).alias("kind"),
-                             F.lit(None).cast("int").alias("t_val"), F.col("time_s").alias("q_time"))
-    asof = Window.orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    worst = (table.unionByName(queries)
-             .withColumn("wm", F.max("t_val").over(asof))
-             .where(F.col("kind") == 0)
-             .select(F.col("q_time").alias("time_s"),
-                     F.greatest(F.coalesce(F.col("wm") - F.col("q_time"), F.lit(0)), F.lit(0)).alias("lateness")))
-    worst = (worst.withColumn("window_start", F.col("time_s").cast("bigint") - F.pmod(F.col("time_s").cast("bigint"), F.lit(window_s)))
-             .groupBy("window_start").agg(F.max("lateness").cast("int").alias("max_lateness_s")))
-    return (late_rows.join(worst, "window_start", "left")
-            .select("window_start", "n_reports", F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
-                    F.coalesce("max_lateness_s", F.lit(0)).cast("int").alias("max_lateness_s")))
+    lateness = F.greatest(F.coalesce(F.col("watermark_s") - F.col("time_s"), F.lit(0)), F.lit(0))
+    return (with_watermark_before(rows.select("time_s", "seq")).withColumn("lateness", lateness)
+            .groupBy(window_start("time_s", window_s).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n_reports"), F.sum((F.col("lateness") > 0).cast("bigint")).alias("n_late"),
+                 F.max("lateness").cast("int").alias("max_lateness_s")))

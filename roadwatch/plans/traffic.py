@@ -127,42 +127,29 @@ def speeding_vehicles_approx(reports: DataFrame, window_s: int = SPEEDING_WINDOW
                  F.approx_count_distinct("vid", rsd).cast("double").alias("approx_vehicles")))
 
 
-def speeding_check_sweep(reports: DataFrame, checks: DataFrame, max_parameter_sets: int = 100_000,
-                         max_segment_pairs: int = 2_000_000) -> DataFrame:
+def speeding_check_sweep(reports: DataFrame, checks: DataFrame) -> DataFrame:
     """The speeding report for every parameter set in ``checks`` in one pass.
 
     Identical parameter sets are computed once and fanned out to their ids.
-    Each distinct set is expanded over the segments of its range (a reversed
-    range expands to nothing) and broadcast, so every report probes a hash
-    table on ``seg`` and meets only the sets that cover its segment; the
-    speed test follows. The number of sets and the size of the expansion are
-    checked first; an expansion beyond ``max_segment_pairs`` matches reports
-    against the broadcast ranges instead. Reports are then grouped per
-    (parameter set, window). Checks with ``window_s < 1`` produce no rows.
-    Columns: check_id, window_start, first_time_s, xway, n_reports, vids.
+    Each distinct set is expanded over the segments of its range that the feed
+    can have (a reversed range has none), so every report meets only the sets
+    that cover its segment; the speed test follows. Reports no faster than the
+    lowest limit are left out of the scan. Checks with ``window_s < 1`` produce
+    no rows. Columns: check_id, window_start, first_time_s, xway, n_reports, vids.
     """
     params_cols = ["window_s", "speed_limit", "start_seg", "end_seg"]
     valid = checks.where(F.col("window_s") >= 1).select("check_id", *params_cols)
-    n_checks = valid.count()
-    if n_checks > max_parameter_sets:
-        raise ValueError(f"{n_checks} parameter sets exceed the broadcast bound {max_parameter_sets}")
     params = valid.select(*params_cols).distinct()
-    width = F.greatest(F.col("end_seg").cast("bigint") - F.col("start_seg").cast("bigint") + 1, F.lit(0))
-    pairs = params.agg(F.sum(width).alias("n")).first()["n"] or 0
-    eastbound = complete(reports, _SPEEDING_READS).where(F.col("dir") == 0).alias("r")
-    if pairs <= max_segment_pairs:
-        by_seg = params.select(*params_cols, F.explode(F.sequence("start_seg", "end_seg")).alias("seg"))
-        by_seg = by_seg.where(F.col("start_seg") <= F.col("end_seg")).alias("p")
-        matched = eastbound.join(F.broadcast(by_seg), F.col("r.seg") == F.col("p.seg"))
-    else:
-        p = params.alias("p")
-        matched = eastbound.join(F.broadcast(p), (F.col("r.seg") >= F.col("p.start_seg"))
-                                 & (F.col("r.seg") <= F.col("p.end_seg")))
-    kept = (matched.where(F.col("r.speed") > F.col("p.speed_limit"))
-            .select(*[F.col(f"p.{c}").alias(c) for c in params_cols], "r.time_s", "r.seq", "r.vid", "r.xway",
-                    window_start("r.time_s", F.col("p.window_s").cast("bigint")).alias("window_start")))
+    lowest = params.agg(F.min("speed_limit")).first()[0]
+    eastbound = complete(reports, _SPEEDING_READS).where((F.col("dir") == 0) & (F.col("speed") > F.lit(lowest)))
+    low, high = eastbound.agg(F.min("seg"), F.max("seg")).first()
+    first, last = F.greatest("start_seg", F.lit(low)), F.least("end_seg", F.lit(high))
+    by_seg = params.where(first <= last).select(*params_cols, F.explode(F.sequence(first, last)).alias("seg"))
+    kept = (eastbound.join(by_seg, "seg").where(F.col("speed") > F.col("speed_limit"))
+            .select(*params_cols, "time_s", "seq", "vid", "xway",
+                    window_start("time_s", F.col("window_s").cast("bigint")).alias("window_start")))
     per_param = ordered_vehicle_lists(kept, [*params_cols, "window_start"])
-    return (per_param.join(F.broadcast(valid), params_cols)
+    return (per_param.join(valid, params_cols)
             .select("check_id", "window_start", "first_time_s", "xway", "n_reports", "vids"))
 
 
@@ -222,25 +209,20 @@ def segment_fastest_vehicle(reports: DataFrame, window_s: int = HOUR_S) -> DataF
         "seg", "window_start", "vid", "xway", "avg_speed")
 
 
-def watched_segment_fastest(reports: DataFrame, watches: DataFrame, window_s: int = HOUR_S,
-                            max_watches: int = 100_000) -> DataFrame:
+def watched_segment_fastest(reports: DataFrame, watches: DataFrame, window_s: int = HOUR_S) -> DataFrame:
     """The hourly fastest vehicle for each watched segment.
 
-    Only reports in watched segments are aggregated (a broadcast semi-join on
-    the watched segments, whose number is checked); watches of the same
+    Only reports in watched segments are aggregated; watches of the same
     segment share the result. Columns: watch_id, seg, window_start, vid,
     xway, avg_speed.
     """
     watch = watches.where(F.col("seg").isNotNull() & F.col("watch_id").isNotNull()).select("watch_id", "seg")
     segs = watch.select("seg").distinct()
-    n = watch.count()
-    if n > max_watches:
-        raise ValueError(f"{n} watches exceed the broadcast bound {max_watches}")
-    watched = complete(reports, _SPEED_READS).join(F.broadcast(segs), "seg", "left_semi")
+    watched = complete(reports, _SPEED_READS).join(segs, "seg", "left_semi")
     check_window_length(window_s)
     rows = vehicle_speed_rows(with_window(watched, window_s), ["seg", "window_start", "vid"])
     best = fastest_rows(rows, ["seg", "window_start"])
-    return (best.join(F.broadcast(watch), "seg")
+    return (best.join(watch, "seg")
             .select("watch_id", "seg", "window_start", "vid", "xway", "avg_speed"))
 
 

@@ -20,7 +20,6 @@ from roadwatch.operators.lateness import (
     counted_reports,
     delay_drop_counts,
     lateness_profile,
-    mark_late,
     with_watermark_before,
 )
 from roadwatch.plans import traffic
@@ -63,11 +62,10 @@ def late_exit_lane_reports(reports: DataFrame, lane: int = EXIT_LANE, window_s:
     """
     check_window_length(window_s)
     passing = exit_lane(complete(reports, ["time_s", "seq", "lane"]), lane)
-    dropped = (mark_late(passing, window_s).where(F.col("late"))
-               .select("seq", "report_id", "time_s", "vid", "xway"))
-    return (with_watermark_before(dropped, passing)
-            .select("report_id", "time_s", "vid", "xway",
-                    window_start("time_s", window_s).alias("window_start"), "watermark_s"))
+    start = window_start("time_s", window_s)
+    return (with_watermark_before(passing.select("seq", "report_id", "time_s", "vid", "xway"))
+            .where(start + window_s <= F.col("watermark_s"))
+            .select("report_id", "time_s", "vid", "xway", start.alias("window_start"), "watermark_s"))
 
 
 def late_drop_by_delay(reports: DataFrame, delays: list[int] | None = None, window_s: int = HOUR_S) -> DataFrame:

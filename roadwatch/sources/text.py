@@ -14,26 +14,19 @@ is dropped by the field parser, as a Java line reader does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.sizing import broadcast_if_bounded
 
+#: Spark skips files much older than the newest one it has seen; landing files count whatever their date.
+NO_AGE_LIMIT = "36500d"
 
-def block_count_bound(spark: SparkSession, files_df: DataFrame) -> int:
-    """Upper bound on the file blocks (splits) Spark reads for a file scan.
 
-    Uses only file-index metadata: the number of files, their total size and
-    the split size Spark derives from its file settings and parallelism.
-    """
-    conf = spark._jsparkSession.sessionState().conf()
-    max_bytes = int(conf.filesMaxPartitionBytes())
-    open_cost = int(conf.filesOpenCostInBytes())
-    n_files = len(files_df.inputFiles())
-    total = int(str(files_df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    per_core = (total + n_files * open_cost) // max(spark.sparkContext.defaultParallelism, 1)
-    split = max(min(max_bytes, max(open_cost, per_core)), 1)
-    return n_files + total // split + 1
+def literal_path(path: str) -> str:
+    """``path`` with pattern characters escaped, so that it names just one file."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
 def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to: str | None = None) -> DataFrame:
@@ -43,7 +36,7 @@ def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to:
     """
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     raw = (text
-           .select(F.col("_metadata.file_path").alias("file_name"),
+           .select(_plain_path(F.col("_metadata.file_path")).alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("row_id"),
                    F.col("value").alias("line")))
@@ -52,9 +45,7 @@ def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to:
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("file_name", "block_start", "first_row_id",
                            F.coalesce(F.sum("n_block").over(earlier), F.lit(0)).alias("lines_before"))
-    # One row per file block: broadcast when the block count, bounded from the
-    # file listing, is small, so the lines themselves are never shuffled.
-    blocks = broadcast_if_bounded(blocks, block_count_bound(spark, text))
+    # One row per file block; adaptive execution sends it to every task while it is small.
     lines = (raw.join(blocks, ["file_name", "block_start"])
              .select("file_name",
                      (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
@@ -64,13 +55,18 @@ def read_landing_lines(spark: SparkSession, path: str | list[str], relative_to:
     return lines.withColumn("file_name", _relative_name(F.col("file_name"), qualified(spark, relative_to)))
 
 
+def _plain_path(uri: Column) -> Column:
+    """A file's path as it was named, from the percent-encoded form Spark reports."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _relative_name(file_path, root: str):
     root = root.rstrip("/") + "/"
     return F.when(file_path.startswith(root), file_path.substr(len(root) + 1, 1 << 30)).otherwise(file_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI string Spark reports in ``_metadata.file_path``."""
+    """``path`` as the fully qualified path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
@@ -85,7 +81,7 @@ def landing_paths_stream(spark: SparkSession, path: str, max_files_per_trigger:
     every file is still processed whole within one micro-batch. Files are
     picked up in modification-time order.
     """
-    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").option("maxFileAge", NO_AGE_LIMIT)
               .schema("path string, modificationTime timestamp, length bigint, content binary"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -13,7 +13,8 @@ their window logic in ``foreachBatch``:
 2. counted reports are reduced to mergeable per-window partial aggregates;
 3. every window whose end the watermark has now passed is merged from its
    partials and emitted once;
-4. when input ends, :func:`flush` emits the windows still open.
+4. when input ends, :func:`flush` emits the windows still open. If input
+   resumes, reports for flushed windows are late: each window is emitted once.
 
 State lives in a folder of small Parquet datasets, each written per batch id
 with overwrite. A batch that is replayed after a failure rewrites exactly
@@ -36,6 +37,7 @@ from roadwatch.functions import HOUR_S, bracket, join_ids, order_key, speed_rank
 from roadwatch.operators.filters import complete, exit_lane, in_segment, speeding
 from roadwatch.operators.lateness import mark_late
 from roadwatch.plans import traffic
+from roadwatch.sources.text import NO_AGE_LIMIT
 
 REPORT_SCHEMA = ("report_id bigint, time_s int, vid int, speed int, xway int, lane int, dir int, seg int, pos int")
 
@@ -187,6 +189,21 @@ def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int):
     return (rows[0]["min_time_s"], rows[0]["max_time_s"]) if rows else (None, None)
 
 
+def _flushed_until(spark: SparkSession, state_dir: str) -> int | None:
+    """End of the last window that :func:`flush` has emitted; None before any flush."""
+    path = os.path.join(state_dir, "flushed_until")
+    return spark.read.parquet(path).agg(F.max("end_s")).first()[0] if _fs_exists(spark, path) else None
+
+
+def _check_order(spark: SparkSession, state_dir: str, batch_id: int, first_seq: int | None) -> None:
+    """Reject a batch whose reports arrived before those of the previous batch."""
+    before = _batch_path(state_dir, "progress", batch_id - 1)
+    if first_seq is not None and _fs_exists(spark, before):
+        last = spark.read.parquet(before).first()["max_seq"]
+        if last is not None and first_seq < last:
+            raise ValueError(f"report {first_seq} came after report {last}: feed files must land in report_id order")
+
+
 def _read_partials(spark: SparkSession, state_dir: str, starts: list[int]) -> DataFrame | None:
     """Partial aggregates of the given windows only (their own directories)."""
     base = os.path.join(state_dir, "partials")
@@ -209,11 +226,16 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
     """
     spark = batch.sparkSession
     prev_min, prev_max = _previous_progress(spark, state_dir, batch_id)
+    flushed = _flushed_until(spark, state_dir)
+    first_seq, last_seq = batch.agg(F.min("seq"), F.max("seq")).first()
+    _check_order(spark, state_dir, batch_id, first_seq)
     marked = mark_late(job.passing(batch), job.window_s, job.delay_s).withColumn(
         "window_start", window_start("time_s", job.window_s))
     if prev_max is not None:
         closed_before = F.col("window_start") + job.window_s <= F.lit(prev_max - job.delay_s)
         marked = marked.withColumn("late", F.col("late") | closed_before)
+    if flushed is not None:
+        marked = marked.withColumn("late", F.col("late") | (F.col("window_start") + job.window_s <= flushed))
     marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = marked.agg(F.min("time_s").alias("t0"), F.max("time_s").alias("t1"),
@@ -230,14 +252,15 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
             hi = new_max - job.delay_s
             lo = None if prev_max is None else prev_max - job.delay_s
             closing = [w for w in _window_dirs(spark, state_dir)
-                       if w + job.window_s <= hi and (lo is None or w + job.window_s > lo)]
+                       if w + job.window_s <= hi and (lo is None or w + job.window_s > lo)
+                       and (flushed is None or w + job.window_s > flushed)]
             partials = _read_partials(spark, state_dir, closing)
             if partials is not None:
                 _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
                             _batch_path(state_dir, "emitted", batch_id),
                             None if csv_dir is None else _batch_path(csv_dir, "", batch_id))
-        spark.createDataFrame([(new_min, new_max, int(stats["n_late"] or 0))],
-                              "min_time_s int, max_time_s int, n_dropped bigint").write.mode("overwrite").parquet(
+        spark.createDataFrame([(new_min, new_max, int(stats["n_late"] or 0), last_seq)],
+                              "min_time_s int, max_time_s int, n_dropped bigint, max_seq bigint").write.mode("overwrite").parquet(
             _batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
@@ -272,7 +295,7 @@ def start(spark: SparkSession, job: WindowJob, feed_dir: str, state_dir: str, ch
     emitted window is also written there as headerless CSV, per batch.
     """
     source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
-              .option("recursiveFileLookup", "true").parquet(feed_dir).withColumn("seq", F.col("report_id")))
+              .option("recursiveFileLookup", "true").option("maxFileAge", NO_AGE_LIMIT).parquet(feed_dir).withColumn("seq", F.col("report_id")))
     writer = (source.writeStream.queryName(f"roadwatch_{job.name}")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: process_batch(job, state_dir, df, batch_id, csv_dir)))
@@ -281,17 +304,25 @@ def start(spark: SparkSession, job: WindowJob, feed_dir: str, state_dir: str, ch
 
 
 def flush(spark: SparkSession, job: WindowJob, state_dir: str, csv_dir: str | None = None) -> None:
-    """End of input: emit every window that still holds counted reports."""
+    """End of input: emit every window that still holds counted reports, once.
+
+    Running it again without new input changes nothing. Reports that arrive
+    later for a window emitted here are dropped as late.
+    """
     progress = os.path.join(state_dir, "progress")
     if not _fs_exists(spark, progress):
         return
     last = spark.read.parquet(progress).orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
     lo = None if last["max_time_s"] is None else last["max_time_s"] - job.delay_s
-    still_open = [w for w in _window_dirs(spark, state_dir) if lo is None or w + job.window_s > lo]
+    flushed = _flushed_until(spark, state_dir)
+    still_open = [w for w in _window_dirs(spark, state_dir) if (lo is None or w + job.window_s > lo)
+                  and (flushed is None or w + job.window_s > flushed)]
     partials = _read_partials(spark, state_dir, still_open)
     if partials is not None:
-        _write_rows(job, job.merge(partials), os.path.join(state_dir, "flushed"),
-                    None if csv_dir is None else os.path.join(csv_dir, "flushed"))
+        _write_rows(job, job.merge(partials), _batch_path(state_dir, "flushed", last["batch_id"]),
+                    None if csv_dir is None else os.path.join(csv_dir, "flushed", f"batch_id={last['batch_id']}"))
+        spark.createDataFrame([(max(still_open) + job.window_s,)], "end_s bigint").write.mode("append").parquet(
+            os.path.join(state_dir, "flushed_until"))
 
 
 def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | None = None) -> DataFrame:
@@ -306,8 +337,7 @@ def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | N
     for base in paths:
         if job.outputs:
             name = output or next(iter(job.outputs))
-            pattern = os.path.join(base, "batch_id=*", name) if base.endswith("emitted") else os.path.join(base, name)
-            frames.append(spark.read.parquet(pattern))
+            frames.append(spark.read.parquet(os.path.join(base, "batch_id=*", name)))
         else:
             df = spark.read.parquet(base)
             frames.append(df.drop("batch_id") if "batch_id" in df.columns else df)

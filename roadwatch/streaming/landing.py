@@ -3,9 +3,10 @@
 The stream carries only the paths of newly landed files, in landing
 (modification-time) order; each micro-batch reads its files whole with exact
 line numbers, spread over tasks by file block. Every output is written to a
-path keyed by the batch id with overwrite, so a batch replayed after a
-failure replaces its own output and nothing is lost or written twice. The
-stream's checkpoint records which files were processed.
+path keyed by the stream's id and the batch id with overwrite, so a batch
+replayed after a failure replaces its own output, and another stream into the
+same tables adds to them. The id and the processed files are recorded in the
+stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators.lines import file_validation, parse_lines, quarantined, typed_reports
 from roadwatch.plans import landing
-from roadwatch.sources.text import landing_paths_stream, read_landing_lines
+from roadwatch.sources.text import landing_paths_stream, literal_path, read_landing_lines
 
 JOB_ROWS = {
     "exit_lane": landing.exit_lane_job_rows,
@@ -28,13 +29,18 @@ JOB_ROWS = {
 }
 
 
-def _batch(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"batch_id={batch_id}")
+def _batch(path: str, batch: str) -> str:
+    return os.path.join(path, batch)
+
+
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint across restarts."""
+    return spark.read.schema("id string").json(os.path.join(checkpoint_dir, "metadata")).first()["id"]
 
 
 def _batch_lines(spark: SparkSession, landing_dir: str, paths: DataFrame) -> DataFrame | None:
     """The lines of the files named in one micro-batch (None when it names none)."""
-    files = [r["file_path"] for r in paths.select("file_path").collect()]
+    files = [literal_path(r["file_path"]) for r in paths.select("file_path").collect()]
     if not files:
         return None
     return read_landing_lines(spark, files, relative_to=landing_dir)
@@ -45,7 +51,7 @@ def _start(spark: SparkSession, landing_dir: str, max_files_per_trigger: int, na
     def on_batch(paths: DataFrame, batch_id: int) -> None:
         lines = _batch_lines(spark, landing_dir, paths)
         if lines is not None:
-            handler(lines, batch_id)
+            handler(lines, f"stream={_stream_id(spark, checkpoint_dir)}/batch_id={batch_id}")
 
     source = landing_paths_stream(spark, landing_dir, max_files_per_trigger)
     writer = (source.writeStream.queryName(name).option("checkpointLocation", checkpoint_dir)
@@ -59,11 +65,11 @@ def start_typed_load(spark: SparkSession, landing_dir: str, typed_dir: str, quar
                      ) -> StreamingQuery:
     """Append valid lines to a typed report table and the rest to a quarantine table."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, part: str) -> None:
         parsed = parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            typed_reports(parsed).write.mode("overwrite").parquet(_batch(typed_dir, batch_id))
-            quarantined(parsed).write.mode("overwrite").parquet(_batch(quarantine_dir, batch_id))
+            typed_reports(parsed).write.mode("overwrite").parquet(_batch(typed_dir, part))
+            quarantined(parsed).write.mode("overwrite").parquet(_batch(quarantine_dir, part))
         finally:
             parsed.unpersist()
 
@@ -79,13 +85,13 @@ def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     rows for the files that pass it (a failing file gets no rows).
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, part: str) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             file_validation(parse_lines(lines)).write.mode("overwrite").parquet(
-                _batch(os.path.join(out_dir, "validation"), batch_id))
+                _batch(os.path.join(out_dir, "validation"), part))
             for job, rows in JOB_ROWS.items():
-                rows(lines).write.mode("overwrite").parquet(_batch(os.path.join(out_dir, job), batch_id))
+                rows(lines).write.mode("overwrite").parquet(_batch(os.path.join(out_dir, job), part))
         finally:
             lines.unpersist()
 
@@ -95,7 +101,7 @@ def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """Everything a landing stream has written to ``path`` (all batches)."""
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(path).drop("stream", "batch_id")
 
 
 def window_summary(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -105,6 +111,6 @@ def window_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     speeding = read_output(spark, os.path.join(out_dir, "speeding")).select(
         "file_name", F.lit("speeding").alias("job"), "window_start", "n_reports")
     vehicles = (read_output(spark, os.path.join(out_dir, "vehicle_speed"))
-                .groupBy("file_name", "window_start").agg(F.count(F.lit(1)).alias("n_reports"))
+                .groupBy("file_name", "window_start").agg(F.sum("n_reports").alias("n_reports"))
                 .select("file_name", F.lit("vehicle_speed").alias("job"), "window_start", "n_reports"))
     return exit_lane.unionByName(speeding).unionByName(vehicles)

@@ -53,7 +53,7 @@ def test_watermark_before_and_profile(spark, feed):
     feed = [(seq, first_time.setdefault(seq, t)) for seq, t in feed]
     df = spark.createDataFrame(feed, SCHEMA)
     brute = brute_late(feed, 100, 0)
-    got = sorted((r.seq, r.time_s, r.watermark_s) for r in with_watermark_before(df, df).collect())
+    got = sorted((r.seq, r.time_s, r.watermark_s) for r in with_watermark_before(df).collect())
     assert got == sorted((seq, t, top) for seq, t, _, top in brute)
     profile = {r.window_start: r for r in lateness_profile(df, 100).collect()}
     for w in {t - t % 100 for _, t in feed}:

@@ -1,4 +1,4 @@
-"""The parameter sweep: both matching strategies agree, odd parameter sets behave."""
+"""The parameter sweep: equal to one report per parameter set, odd parameter sets behave."""
 
 from __future__ import annotations
 
@@ -15,15 +15,11 @@ CHECKS = [
 ]
 
 
-def test_sweep_strategies_agree(spark, data_dir):
+def test_sweep_equals_single_reports(spark, data_dir):
     reports = position_reports(spark, os.path.join(data_dir, "odd"))
     checks = spark.createDataFrame(CHECKS, "check_id bigint, window_s int, speed_limit int, start_seg int, end_seg int")
-    by_segment = {tuple(r) for r in traffic.speeding_check_sweep(reports, checks).collect()}
-    by_range = {tuple(r) for r in traffic.speeding_check_sweep(reports, checks, max_segment_pairs=0).collect()}
-    assert by_segment == by_range
-    ids = {r[0] for r in by_segment}
-    assert 3 not in ids and 4 not in ids
-    assert {r[1:] for r in by_segment if r[0] == 1} == {r[1:] for r in by_segment if r[0] == 2}
-    single = {(r.window_start, r.first_time_s, r.xway, r.n_reports, r.vids)
-              for r in traffic.speeding_reports(reports).collect()}
-    assert {r[1:] for r in by_segment if r[0] == 1} == single
+    got = {tuple(r) for r in traffic.speeding_check_sweep(reports, checks).collect()}
+    assert {r[0] for r in got} <= {1, 2, 5, 6, 7}
+    for check_id, *params in CHECKS:
+        if params[0]:
+            assert {r[1:] for r in got if r[0] == check_id} == {tuple(r) for r in traffic.speeding_reports(reports, *params).collect()}
