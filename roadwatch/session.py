@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -38,12 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``; it is read from the session
     and never overridden. Only when it is unset (a local session) does this
-    pick a fresh local folder and record it in the session.
+    pick a fresh local folder, which the context then remembers.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if configured:
+    context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_DIR_KEY, None):
         return configured
-    local = tempfile.mkdtemp(prefix="roadwatch-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-ckpt-"))
+    return context.getCheckpointDir()
