@@ -18,6 +18,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,7 +29,13 @@ from roadwatch.llm.common import Scratch
 
 WINDOW = 4096
 END_OF_TEXT = 2
+#: Words whose ids a process keeps at once.
 REMEMBERED = 800_000
+#: What the tokenizer takes as one word.
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PRINTED} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _SHIFT = 40
 
@@ -35,52 +43,41 @@ Filling = list[tuple[int, int]]
 
 
 class WordIds(dict):
-    """Token ids per word, for a lower-casing tokenizer that never joins text across white space.
+    """Token ids per word, as little-endian unsigned 32-bit, worked out when a word is first asked for.
 
-    The tokenizer sees each word once, in small letters and without a final
-    comma or stop, which are tokens of their own.
+    Made for a lower-casing byte-level tokenizer with word ends that never joins
+    text across white space. Words in Latin-1 skip its slow normalizing: a null
+    character stands for a word's end, so that the merges become plain ranks.
     """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.gap_id, gap = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
-        self.gap = gap.content
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenize new words in one go, with a special token between them."""
-        alone = [w for w in words if self.gap[:2] in w]  # may hold a special token
-        words = [w for w in words if self.gap[:2] not in w]
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        ids = np.array(self.tokenizer.encode_batch_fast([self.gap.join(words)], add_special_tokens=False)[0].ids, "<u4")
-        cuts = [-1, *np.flatnonzero(ids == self.gap_id).tolist(), len(ids)]
-        data = ids.tobytes()
-        self.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(words, cuts, cuts[1:], strict=False))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, little-endian unsigned 32-bit."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self)
-        if len(self) + len(new) > REMEMBERED:
+        special = self.tokenizer.get_added_tokens_decoder()
+        ranks = {_token_bytes(token): rank for token, rank in self.tokenizer.get_vocab().items() if rank not in special}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-            new = set().union(*words)
-        parts = {word: _simpler(word) for word in new}
-        self.learn(list({p for own in parts.values() for p in own}.difference(self)))
-        for word, own in parts.items():
-            if word not in self:
-                self[word] = b"".join([self[p] for p in own])
-        return [b"".join(map(self.__getitem__, own)) for own in words]
+        # Beyond Latin-1, letters may combine or depend on their place; "<|" may begin a special token.
+        if word.isprintable() and (word.isascii() or max(word) <= "\xff") and "<|" not in word:
+            plain = word.lower()
+            ids = self.merges.encode_ordinary(plain + "\0" if plain.isalpha() else _PIECE.sub(r"\g<0>\0", plain))
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def _simpler(word: str) -> tuple[str, ...]:
-    """The word in parts that more words share and that give the same ids."""
-    # Beyond Latin-1, letters may combine or depend on their place, and those words stay as they are.
-    if "<|" in word or len(word) < 2 or max(word) > "\xff":
-        return (word,)
-    if word[-1] in ",." and word[-2].isalnum():
-        return word[:-1].lower(), word[-1]
-    return (word.lower(),)
+def _token_bytes(token: str) -> bytes:
+    """The bytes that a vocabulary entry stands for, with a null byte for a word's end."""
+    word = token.removesuffix("</w>")
+    return bytes(map(_BYTES.__getitem__, word)) + b"\0" * (word != token)
 
 
 @lru_cache(maxsize=2)
@@ -100,9 +97,8 @@ def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFr
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows = []
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for doc, ids in zip(part.column("doc_id").to_pylist(), own.encode(texts), strict=True):
-                    ids += END_OF_TEXT.to_bytes(4, "little")
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    ids = own.encode(text or "") + END_OF_TEXT.to_bytes(4, "little")
                     rows += [(doc, at // 4, len(cut) // 4, zlib.crc32(cut), len(ids) // 4)
                              for at in range(0, len(ids), 4 * window) for cut in [ids[at:at + 4 * window]]]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],

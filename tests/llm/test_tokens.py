@@ -59,6 +59,16 @@ def test_packing_covers_every_id_once(spark, corpus, tokenizer_dir):
         assert sum(r.length for r in own) <= 256
 
 
+def test_word_ids_equal_the_tokenizer(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(path), packing.WordIds(open(path, encoding="utf-8").read())
+    rng = random.Random(7)
+    texts = [*ODD_TEXTS, "It's we'LL 'S ab'sc", "½² 12a3 ªº µ ß", "a\0b \0", "x\xa0y z\xad", "ΟΔΟΣ İI ŉ", "e\u0301 é", "</w> x</w>", "<|startoftext|>a"]
+    texts += ["".join(rng.choices(["a", "The", "ing", "é", "Ü", " ", "'s", "&&&", "9", "\n", "_"], k=40)) for _ in range(500)]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_the_histogram_up_with_little_padding():
     histogram = np.bincount((np.random.default_rng(1).lognormal(6, 1.2, 20_000) + 1).astype(int) % 4096, minlength=4097)
     histogram[0] = 0
