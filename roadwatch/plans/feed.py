@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.plans import traffic, watermarked
+from roadwatch.plans import traffic, trips, watermarked
 from roadwatch.sources import position_reports, segment_watches, speed_checks
 
 
@@ -93,6 +93,18 @@ def feed_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.feed_quality_profile(position_reports(spark, tables_dir))
 
 
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.vehicle_trips(position_reports(spark, tables_dir))
+
+
+def section_speed_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.section_speed_control(position_reports(spark, tables_dir))
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.congestion_episodes(position_reports(spark, tables_dir))
+
+
 # --- what the watermarked streams emit --------------------------------------
 
 def exit_lane_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
