@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 
 _SHAPE = re.compile("[+-]?[0-9\u0080-\uffff]+")
-JOB_FIELDS = {"exit_lane": [0, 3, 4], "speeding": [0, 1, 2, 3, 5, 6], "vehicle_speed": [0, 1, 2, 3, 6]}
+JOB_FIELDS = {"exit_lane": [0, 3, 4], "speeding": [0, 1, 2, 3, 5, 6], "vehicle_speed": [0, 1, 3, 2, 6]}
 
 
 def parse_int(text):
@@ -150,3 +150,25 @@ def profile(rows):
         out.append((name, lines[0]["landed_at"], len(lines), n_blank, n_rep, len(valid_times),
                     min(valid_times) if valid_times else None, max(valid_times) if valid_times else None, ooo))
     return out
+
+
+def batch_run(rows):
+    written = defaultdict(int)
+    for job, run in (("exit_lane", exit_lane_job), ("speeding", speeding_job), ("vehicle_speed", vehicle_speed_job)):
+        for r in run(rows):
+            written[r[0], job] += 1
+    out = []
+    for name, lines in by_file(rows).items():
+        for job, idx in JOB_FIELDS.items():
+            bad = [(r["line_no"], i) for r in lines for p in [fields(r["line"])] for i in idx if p[i] is None]
+            out.append((name, job, not bad, *(bad[0] if bad else (None, None)), written[name, job]))
+    return out
+
+
+def daily_load(rows):
+    days = defaultdict(lambda: (set(), [0, 0]))
+    for r in rows:
+        files, counts = days[r["landed_at"].date()]
+        files.add(r["file_name"])
+        counts[not all(v is not None for v in fields(r["line"])[:7])] += 1
+    return [(day, len(files), *counts) for day, (files, counts) in days.items()]
