@@ -22,10 +22,11 @@ from roadwatch.operators.lines import file_validation, parse_lines, quarantined,
 from roadwatch.plans import landing
 from roadwatch.sources.text import landing_paths_stream, literal_path, read_landing_lines
 
-JOB_ROWS = {
-    "exit_lane": landing.exit_lane_job_rows,
-    "speeding": landing.speeding_job_rows,
-    "vehicle_speed": landing.vehicle_speed_job_rows,
+# Each job's rows and the columns of its CSV output.
+JOBS = {
+    "exit_lane": (landing.exit_lane_job_rows, landing.EXIT_LANE_CSV),
+    "speeding": (landing.speeding_job_rows, landing.SPEEDING_CSV),
+    "vehicle_speed": (landing.vehicle_speed_job_rows, landing.VEHICLE_SPEED_CSV),
 }
 
 
@@ -82,16 +83,27 @@ def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     """Check each new file for the three jobs and run every job the file passes.
 
     Writes ``validation`` (one row per file and job) and, per job, the job's
-    rows for the files that pass it (a failing file gets no rows).
+    rows for the files that pass it (a failing file gets no rows). The same rows
+    go as headerless CSV to ``csv/<job>``, each hour's fastest vehicles also to
+    ``csv/fastest``, in a folder per file.
     """
 
+    def write(rows: DataFrame, columns: list[str], name: str, part: str) -> None:
+        (rows.select("file_name", *columns).write.mode("overwrite").partitionBy("file_name")
+         .csv(_batch(os.path.join(out_dir, "csv", name), part), header=False))
+
     def handle(batch: DataFrame, part: str) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             file_validation(parse_lines(lines)).write.mode("overwrite").parquet(
                 _batch(os.path.join(out_dir, "validation"), part))
-            for job, rows in JOB_ROWS.items():
-                rows(lines).write.mode("overwrite").parquet(_batch(os.path.join(out_dir, job), part))
+            for job, (job_rows, columns) in JOBS.items():
+                rows, path = job_rows(lines), _batch(os.path.join(out_dir, job), part)
+                rows.write.mode("overwrite").parquet(path)
+                rows = spark.read.schema(rows.schema).parquet(path)
+                write(rows, columns, job, part)
+                if job == "vehicle_speed":
+                    write(rows.where("fastest"), columns, "fastest", part)
         finally:
             lines.unpersist()
 
@@ -104,6 +116,18 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("stream", "batch_id")
 
 
+def job_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of the three jobs in one table; columns that a job does not have are null.
+
+    Columns: file_name, job, window_start, vid, first_time_s, xway, lane,
+    n_reports, vids, avg_speed, fastest.
+    """
+    exit_lane, speeding, vehicles = [
+        read_output(spark, os.path.join(out_dir, job)).withColumn("job", F.lit(job)) for job in JOBS]
+    rows = exit_lane.unionByName(speeding, allowMissingColumns=True).unionByName(vehicles.drop("n_reports"), allowMissingColumns=True)
+    return rows.select("file_name", "job", "window_start", "vid", "first_time_s", "xway", "lane", "n_reports", "vids", "avg_speed", "fastest")
+
+
 def window_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per file, job and window: reports the job counted, from the file-job outputs."""
     exit_lane = read_output(spark, os.path.join(out_dir, "exit_lane")).select(

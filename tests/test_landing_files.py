@@ -72,3 +72,18 @@ def test_feed_files_must_land_in_order(spark, scratch_dir):
     feed.process_batch(job, scratch_dir, reports(spark, [(5, 10)]), 0)
     with pytest.raises(ValueError, match="report_id order"):
         feed.process_batch(job, scratch_dir, reports(spark, [(4, 20)]), 1)
+
+
+def test_file_jobs_write_csv_and_survive_a_restart(spark, scratch_dir):
+    def run():
+        landing.start_file_jobs(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/c").awaitTermination()
+        return {job: sorted((r.file_name, r.value) for r in spark.read.text(f"{scratch_dir}/out/csv/{job}").collect())
+                for job in ("exit_lane", "vehicle_speed", "fastest")}
+
+    land(f"{scratch_dir}/in", "a.dat", ["5,1,60,0,4,0,5,100", "6,2,70,0,4,0,5,100"])
+    land(f"{scratch_dir}/in", "bad.dat", [GOOD, ""])
+    run()
+    land(f"{scratch_dir}/in", "b.dat", [GOOD])
+    assert run() == {"exit_lane": [("a.dat", "5,0,4,2"), ("b.dat", "5,0,4,1")],
+                     "vehicle_speed": [("a.dat", "1,0,60"), ("a.dat", "2,0,70"), ("b.dat", "1,0,60")],
+                     "fastest": [("a.dat", "2,0,70"), ("b.dat", "1,0,60")]}
