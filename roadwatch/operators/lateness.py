@@ -88,6 +88,19 @@ def counted_reports(passing: DataFrame, window_s: int, delay_s: int = 0) -> Data
     return mark_late(passing, window_s, delay_s).where(~F.col("late")).drop("late")
 
 
+def mark_late_per_key(windowed: DataFrame, keys: list[str]) -> DataFrame:
+    """``windowed`` (``keys``, window_start, seq) plus ``late``, where every key has a watermark of its own.
+
+    Without a delay, a report is late exactly if an earlier report of its key
+    lies in a later window, so one row per key and window decides.
+    """
+    later = Window.partitionBy(*keys).orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    cutoffs = (windowed.groupBy(*keys, "window_start").agg(F.min("seq").alias("first_seq"))
+               .select(*keys, "window_start", F.min("first_seq").over(later).alias("cutoff")))
+    return (windowed.join(cutoffs, [*keys, "window_start"])
+            .withColumn("late", F.coalesce(F.col("seq") > F.col("cutoff"), F.lit(False))).drop("cutoff"))
+
+
 def with_watermark_before(passing: DataFrame, out_col: str = "watermark_s") -> DataFrame:
     """``passing`` plus the largest ``time_s`` among reports with a smaller ``seq`` (null for the first).
 

@@ -119,6 +119,10 @@ def speeding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermarked.speeding_stream(position_reports(spark, tables_dir))
 
 
+def speeding_check_sweep_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watermarked.speeding_check_sweep_stream(position_reports(spark, tables_dir), speed_checks(spark, tables_dir))
+
+
 def vehicle_speed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermarked.vehicle_speed_stream(position_reports(spark, tables_dir))
 

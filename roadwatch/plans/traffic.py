@@ -127,29 +127,45 @@ def speeding_vehicles_approx(reports: DataFrame, window_s: int = SPEEDING_WINDOW
                  F.approx_count_distinct("vid", rsd).cast("double").alias("approx_vehicles")))
 
 
-def speeding_check_sweep(reports: DataFrame, checks: DataFrame) -> DataFrame:
-    """The speeding report for every parameter set in ``checks`` in one pass.
+#: What tells one speeding check from another; checks with equal values share their work.
+CHECK_PARAMS = ["window_s", "speed_limit", "start_seg", "end_seg"]
 
-    Identical parameter sets are computed once and fanned out to their ids.
-    Each distinct set is expanded over the segments of its range that the feed
-    can have (a reversed range has none), so every report meets only the sets
-    that cover its segment; the speed test follows. Reports no faster than the
-    lowest limit are left out of the scan. Checks with ``window_s < 1`` produce
-    no rows. Columns: check_id, window_start, first_time_s, xway, n_reports, vids.
+
+def usable_checks(checks: DataFrame) -> DataFrame:
+    """Checks with a window of at least one second: check_id and its parameters."""
+    return checks.where(F.col("window_s") >= 1).select("check_id", *CHECK_PARAMS)
+
+
+def reports_per_check(reports: DataFrame, checks: DataFrame) -> DataFrame:
+    """Every report once for each distinct parameter set of ``checks`` that keeps it.
+
+    Each set is expanded over the segments of its range that the feed has (a
+    reversed range has none), so every report meets only the sets that cover
+    its segment; the speed test follows. Reports no faster than the lowest
+    limit are left out of the scan. Columns: the parameters, time_s, seq, vid,
+    xway, window_start.
     """
-    params_cols = ["window_s", "speed_limit", "start_seg", "end_seg"]
-    valid = checks.where(F.col("window_s") >= 1).select("check_id", *params_cols)
-    params = valid.select(*params_cols).distinct()
+    params = checks.select(*CHECK_PARAMS).distinct()
     lowest = params.agg(F.min("speed_limit")).first()[0]
     eastbound = complete(reports, _SPEEDING_READS).where((F.col("dir") == 0) & (F.col("speed") > F.lit(lowest)))
     low, high = eastbound.agg(F.min("seg"), F.max("seg")).first()
     first, last = F.greatest("start_seg", F.lit(low)), F.least("end_seg", F.lit(high))
-    by_seg = params.where(first <= last).select(*params_cols, F.explode(F.sequence(first, last)).alias("seg"))
-    kept = (eastbound.join(by_seg, "seg").where(F.col("speed") > F.col("speed_limit"))
-            .select(*params_cols, "time_s", "seq", "vid", "xway",
+    by_seg = params.where(first <= last).select(*CHECK_PARAMS, F.explode(F.sequence(first, last)).alias("seg"))
+    return (eastbound.join(by_seg, "seg").where(F.col("speed") > F.col("speed_limit"))
+            .select(*CHECK_PARAMS, "time_s", "seq", "vid", "xway",
                     window_start("time_s", F.col("window_s").cast("bigint")).alias("window_start")))
-    per_param = ordered_vehicle_lists(kept, [*params_cols, "window_start"])
-    return (per_param.join(valid, params_cols)
+
+
+def speeding_check_sweep(reports: DataFrame, checks: DataFrame) -> DataFrame:
+    """The speeding report for every parameter set in ``checks`` in one pass.
+
+    Identical parameter sets are computed once and fanned out to their ids.
+    Checks with ``window_s < 1`` produce no rows. Columns: check_id,
+    window_start, first_time_s, xway, n_reports, vids.
+    """
+    valid = usable_checks(checks)
+    per_param = ordered_vehicle_lists(reports_per_check(reports, valid), [*CHECK_PARAMS, "window_start"])
+    return (per_param.join(valid, CHECK_PARAMS)
             .select("check_id", "window_start", "first_time_s", "xway", "n_reports", "vids"))
 
 
@@ -184,14 +200,15 @@ def vehicle_speed_with_fastest(reports: DataFrame, segment: int = WATCHED_SEGMEN
     small aggregate over it, broadcast back (one row per window).
     """
     rows = vehicle_avg_speed(reports, segment, window_s)
-    # The winner keeps every column of ``rows`` so both branches share one
-    # plan and Spark reuses the per-vehicle aggregate instead of recomputing it.
+    # The winner keeps every column of ``rows``, and null-safe keys add no filter
+    # to its side, so both branches have one plan and Spark runs it once.
     rank = speed_rank_key("avg_speed", "vid")
     winners = (rows.groupBy("window_start").agg(F.max_by(F.struct("vid", "xway", "avg_speed"), rank).alias("w"))
-               .select("window_start", F.col("w.vid").alias("vid"), F.lit(True).alias("fastest")))
+               .select(F.col("window_start").alias("w_start"), F.col("w.vid").alias("w_vid"), F.lit(True).alias("fastest")))
     # Joined on (window_start, vid): the per-vehicle rows keep the partitioning
     # of their own aggregate, and no window's rows meet in one task.
-    return (rows.join(winners, ["window_start", "vid"], "left")
+    same = F.col("window_start").eqNullSafe(F.col("w_start")) & F.col("vid").eqNullSafe(F.col("w_vid"))
+    return (rows.join(winners, same, "left")
             .select("window_start", "vid", "xway", "avg_speed", F.coalesce("fastest", F.lit(False)).alias("fastest")))
 
 

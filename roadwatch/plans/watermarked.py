@@ -20,8 +20,10 @@ from roadwatch.operators.lateness import (
     counted_reports,
     delay_drop_counts,
     lateness_profile,
+    mark_late_per_key,
     with_watermark_before,
 )
+from roadwatch.operators.windowed import ordered_vehicle_lists
 from roadwatch.plans import traffic
 
 TOLERANT_DELAY_S = 900
@@ -47,6 +49,15 @@ def speeding_stream(reports: DataFrame, delay_s: int = 0, window_s: int = traffi
                                     start_seg, end_seg)
 
 
+def speeding_check_sweep_stream(reports: DataFrame, checks: DataFrame) -> DataFrame:
+    """The speeding report for every parameter set in ``checks``, each over the reports its own watermark keeps."""
+    valid = traffic.usable_checks(checks)
+    marked = mark_late_per_key(traffic.reports_per_check(reports, valid), traffic.CHECK_PARAMS)
+    per_param = ordered_vehicle_lists(marked.where(~F.col("late")), [*traffic.CHECK_PARAMS, "window_start"])
+    return (per_param.join(valid, traffic.CHECK_PARAMS)
+            .select("check_id", "window_start", "first_time_s", "xway", "n_reports", "vids"))
+
+
 def vehicle_speed_stream(reports: DataFrame, delay_s: int = 0, segment: int = traffic.WATCHED_SEGMENT,
                          window_s: int = HOUR_S) -> DataFrame:
     """Per-vehicle hourly speeds in one segment with each hour's fastest marked, late reports dropped."""

@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadwatch.functions import HOUR_S, bracket, join_ids, order_key, speed_rank_key, truncated_mean, window_start
+from roadwatch.functions import HOUR_S, bracket, join_ids, order_key, truncated_mean, window_start
 from roadwatch.operators.filters import complete, exit_lane, in_segment, speeding
 from roadwatch.operators.lateness import mark_late
+from roadwatch.operators.windowed import fastest_rows
 from roadwatch.plans import traffic
 from roadwatch.sources.text import NO_AGE_LIMIT
 
@@ -75,23 +76,25 @@ def _exit_lane_merge(p: DataFrame) -> DataFrame:
                  F.min_by("lane", "first_key").alias("lane"), F.sum("n").alias("n_reports")))
 
 
-def _speeding_partial(df: DataFrame) -> DataFrame:
+def speeding_pieces(df: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
+    """Partial speeding reports of one micro-batch, which :func:`merge_speeding` joins."""
     # Pieces per (window, second, batch): within a second, a later batch's
     # reports all arrived after an earlier batch's, so pieces concatenate in
     # (time_s, batch_id) order.
-    return (df.groupBy("window_start", "time_s", "batch_id")
+    return (df.groupBy(*keys, "time_s", "batch_id")
             .agg(F.count(F.lit(1)).alias("n"), F.min_by("xway", "seq").alias("xway"),
                  F.sort_array(F.collect_list(F.struct("seq", "vid"))).alias("ids"))
-            .select("window_start", "time_s", "batch_id", "n", "xway", join_ids(F.col("ids.vid")).alias("piece")))
+            .select(*keys, "time_s", "batch_id", "n", "xway", join_ids(F.col("ids.vid")).alias("piece")))
 
 
-def _speeding_merge(p: DataFrame) -> DataFrame:
-    return (p.groupBy("window_start")
+def merge_speeding(p: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
+    """One row per ``keys`` from the pieces of all micro-batches."""
+    return (p.groupBy(*keys)
             .agg(F.min("time_s").alias("first_time_s"),
                  F.min_by("xway", F.struct("time_s", "batch_id")).alias("xway"),
                  F.sum("n").alias("n_reports"),
                  F.sort_array(F.collect_list(F.struct("time_s", "batch_id", "piece"))).alias("pieces"))
-            .select("window_start", "first_time_s", "xway", "n_reports",
+            .select(*keys, "first_time_s", "xway", "n_reports",
                     bracket(F.array_join(F.col("pieces.piece"), "-")).alias("vids")))
 
 
@@ -103,14 +106,10 @@ def _vehicle_partial(df: DataFrame) -> DataFrame:
 
 
 def _vehicle_merge(p: DataFrame) -> DataFrame:
-    rows = (p.groupBy("window_start", "vid")
+    return (p.groupBy("window_start", "vid")
             .agg(F.min_by("xway", "first_key").alias("xway"), F.sum("speed_total").alias("speed_total"),
                  F.sum("n").alias("n"))
             .select("window_start", "vid", "xway", truncated_mean("speed_total", "n").alias("avg_speed")))
-    rank = speed_rank_key("avg_speed", "vid")
-    winners = rows.groupBy("window_start").agg(F.max_by("vid", rank).alias("vid")).withColumn("fastest", F.lit(True))
-    return (rows.join(winners, ["window_start", "vid"], "left")
-            .select("window_start", "vid", "xway", "avg_speed", F.coalesce("fastest", F.lit(False)).alias("fastest")))
 
 
 def exit_lane_job(delay_s: int = 0) -> WindowJob:
@@ -127,7 +126,7 @@ def speeding_job(window_s: int = traffic.SPEEDING_WINDOW_S, speed_limit: int = t
         name="speeding", window_s=window_s, delay_s=delay_s,
         passing=lambda df: speeding(complete(df, ["time_s", "seq", "vid", "speed", "xway", "dir", "seg"]),
                                     speed_limit, start_seg, end_seg),
-        partial=_speeding_partial, merge=_speeding_merge, csv_columns=["first_time_s", "xway", "n_reports", "vids"])
+        partial=speeding_pieces, merge=merge_speeding, csv_columns=["first_time_s", "xway", "n_reports", "vids"])
 
 
 def vehicle_speed_job(segment: int = traffic.WATCHED_SEGMENT, delay_s: int = 0) -> WindowJob:
@@ -136,8 +135,7 @@ def vehicle_speed_job(segment: int = traffic.WATCHED_SEGMENT, delay_s: int = 0)
         name="vehicle_speed", window_s=HOUR_S, delay_s=delay_s,
         passing=lambda df: in_segment(complete(df, ["time_s", "seq", "vid", "speed", "xway", "seg"]), segment),
         partial=_vehicle_partial, merge=_vehicle_merge, csv_columns=["vid", "xway", "avg_speed"],
-        outputs={"vehicles": lambda rows: rows.select("window_start", "vid", "xway", "avg_speed"),
-                 "fastest": lambda rows: rows.where(F.col("fastest")).select("window_start", "vid", "xway", "avg_speed")})
+        outputs={"vehicles": lambda rows: rows, "fastest": lambda rows: fastest_rows(rows, ["window_start"])})
 
 
 # --- the incremental engine -------------------------------------------------
@@ -148,7 +146,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -167,7 +165,7 @@ def _window_dirs(spark: SparkSession, state_dir: str) -> list[int]:
     return starts
 
 
-def _batch_path(state_dir: str, part: str, batch_id: int) -> str:
+def batch_path(state_dir: str, part: str, batch_id: int) -> str:
     return os.path.join(state_dir, part, f"batch_id={batch_id}")
 
 
@@ -177,12 +175,12 @@ def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int):
     Batch ids of a query are consecutive, so the previous batch's record is
     read directly; the folder is listed only if that record is missing.
     """
-    direct = _batch_path(state_dir, "progress", batch_id - 1)
-    if _fs_exists(spark, direct):
+    direct = batch_path(state_dir, "progress", batch_id - 1)
+    if path_exists(spark, direct):
         row = spark.read.parquet(direct).first()
         return row["min_time_s"], row["max_time_s"]
     path = os.path.join(state_dir, "progress")
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return None, None
     rows = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
             .orderBy(F.col("batch_id").desc()).limit(1).collect())
@@ -192,13 +190,13 @@ def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int):
 def _flushed_until(spark: SparkSession, state_dir: str) -> int | None:
     """End of the last window that :func:`flush` has emitted; None before any flush."""
     path = os.path.join(state_dir, "flushed_until")
-    return spark.read.parquet(path).agg(F.max("end_s")).first()[0] if _fs_exists(spark, path) else None
+    return spark.read.parquet(path).agg(F.max("end_s")).first()[0] if path_exists(spark, path) else None
 
 
-def _check_order(spark: SparkSession, state_dir: str, batch_id: int, first_seq: int | None) -> None:
+def check_order(spark: SparkSession, state_dir: str, batch_id: int, first_seq: int | None) -> None:
     """Reject a batch whose reports arrived before those of the previous batch."""
-    before = _batch_path(state_dir, "progress", batch_id - 1)
-    if first_seq is not None and _fs_exists(spark, before):
+    before = batch_path(state_dir, "progress", batch_id - 1)
+    if first_seq is not None and path_exists(spark, before):
         last = spark.read.parquet(before).first()["max_seq"]
         if last is not None and first_seq < last:
             raise ValueError(f"report {first_seq} came after report {last}: feed files must land in report_id order")
@@ -228,7 +226,7 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
     prev_min, prev_max = _previous_progress(spark, state_dir, batch_id)
     flushed = _flushed_until(spark, state_dir)
     first_seq, last_seq = batch.agg(F.min("seq"), F.max("seq")).first()
-    _check_order(spark, state_dir, batch_id, first_seq)
+    check_order(spark, state_dir, batch_id, first_seq)
     marked = mark_late(job.passing(batch), job.window_s, job.delay_s).withColumn(
         "window_start", window_start("time_s", job.window_s))
     if prev_max is not None:
@@ -257,11 +255,11 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
             partials = _read_partials(spark, state_dir, closing)
             if partials is not None:
                 _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
-                            _batch_path(state_dir, "emitted", batch_id),
-                            None if csv_dir is None else _batch_path(csv_dir, "", batch_id))
+                            batch_path(state_dir, "emitted", batch_id),
+                            None if csv_dir is None else batch_path(csv_dir, "", batch_id))
         spark.createDataFrame([(new_min, new_max, int(stats["n_late"] or 0), last_seq)],
                               "min_time_s int, max_time_s int, n_dropped bigint, max_seq bigint").write.mode("overwrite").parquet(
-            _batch_path(state_dir, "progress", batch_id))
+            batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
 
@@ -285,6 +283,14 @@ def _write_rows(job: WindowJob, rows: DataFrame, path: str, csv_path: str | None
         rows.unpersist()
 
 
+def feed_source(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 1,
+                schema: str | StructType = REPORT_SCHEMA) -> DataFrame:
+    """The report files landing in ``feed_dir`` as a stream, whatever their age."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
+            .option("recursiveFileLookup", "true").option("maxFileAge", NO_AGE_LIMIT).parquet(feed_dir)
+            .withColumn("seq", F.col("report_id")))
+
+
 def start(spark: SparkSession, job: WindowJob, feed_dir: str, state_dir: str, checkpoint_dir: str,
           max_files_per_trigger: int = 1, available_now: bool = True, schema: str | StructType = REPORT_SCHEMA,
           csv_dir: str | None = None) -> StreamingQuery:
@@ -294,8 +300,7 @@ def start(spark: SparkSession, job: WindowJob, feed_dir: str, state_dir: str, ch
     otherwise the query keeps polling for new files. With ``csv_dir`` every
     emitted window is also written there as headerless CSV, per batch.
     """
-    source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
-              .option("recursiveFileLookup", "true").option("maxFileAge", NO_AGE_LIMIT).parquet(feed_dir).withColumn("seq", F.col("report_id")))
+    source = feed_source(spark, feed_dir, max_files_per_trigger, schema)
     writer = (source.writeStream.queryName(f"roadwatch_{job.name}")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: process_batch(job, state_dir, df, batch_id, csv_dir)))
@@ -310,7 +315,7 @@ def flush(spark: SparkSession, job: WindowJob, state_dir: str, csv_dir: str | No
     later for a window emitted here are dropped as late.
     """
     progress = os.path.join(state_dir, "progress")
-    if not _fs_exists(spark, progress):
+    if not path_exists(spark, progress):
         return
     last = spark.read.parquet(progress).orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
     lo = None if last["max_time_s"] is None else last["max_time_s"] - job.delay_s
@@ -319,7 +324,7 @@ def flush(spark: SparkSession, job: WindowJob, state_dir: str, csv_dir: str | No
                   and (flushed is None or w + job.window_s > flushed)]
     partials = _read_partials(spark, state_dir, still_open)
     if partials is not None:
-        _write_rows(job, job.merge(partials), _batch_path(state_dir, "flushed", last["batch_id"]),
+        _write_rows(job, job.merge(partials), batch_path(state_dir, "flushed", last["batch_id"]),
                     None if csv_dir is None else os.path.join(csv_dir, "flushed", f"batch_id={last['batch_id']}"))
         spark.createDataFrame([(max(still_open) + job.window_s,)], "end_s bigint").write.mode("append").parquet(
             os.path.join(state_dir, "flushed_until"))
@@ -330,7 +335,7 @@ def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | N
     paths = []
     for part in ("emitted", "flushed"):
         base = os.path.join(state_dir, part)
-        if not _fs_exists(spark, base):
+        if not path_exists(spark, base):
             continue
         paths.append(base)
     frames = []
@@ -352,6 +357,6 @@ def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | N
 def dropped_count(spark: SparkSession, state_dir: str) -> int:
     """Late reports dropped so far."""
     path = os.path.join(state_dir, "progress")
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return 0
     return int(spark.read.parquet(path).agg(F.sum("n_dropped")).collect()[0][0] or 0)

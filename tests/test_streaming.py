@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from golden import GOLDEN_LINES, golden_reports
+from pyspark.sql import functions as F
 
 from roadwatch.plans import traffic, watermarked
 from roadwatch.streaming import feed as feed_streams
 from roadwatch.streaming import landing as landing_streams
+from roadwatch.streaming import sweep
 
 # The golden feed in three landing files, plus reports that arrive late.
 LATE_LINES = ["20,11,99,0,4,0,5,0", "3650,12,70,0,4,0,5,0", "9000,13,70,0,4,0,5,0"]
@@ -86,6 +89,32 @@ def test_speeding_stream_lists_ids_across_batches(spark, scratch_dir):
         [(0, 10, 0, 3, "[3-3-8]"), (60, 60, 0, 1, "[9]"), (10800, 10800, 1, 1, "[3]")])
 
 
+def test_speeding_sweep_survives_restart_and_replay(spark, scratch_dir):
+    feed, state, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "state", "ckpt"))
+    os.makedirs(feed)
+    # Two checks share their parameters, one has a reversed range and one no window.
+    checks = spark.createDataFrame(
+        [(1, 60, 90, 4, 6), (2, 60, 90, 4, 6), (3, 3600, 50, 0, 99), (4, 600, 50, 7, 2), (5, 0, 50, 0, 99)],
+        "check_id bigint, window_s int, speed_limit int, start_seg int, end_seg int")
+    chunks = feed_chunks()
+    for part in (chunks[:2], chunks[2:]):
+        for lines, first in part:
+            land_feed(spark, feed, lines, first, 1_600_000_000 + first)
+        sweep.start(spark, checks, feed, state, ckpt).awaitTermination()
+    reports = golden_reports(spark, GOLDEN_LINES + LATE_LINES).withColumn("report_id", F.col("seq"))
+    sweep.process_batch(state, checks, reports.where(f"seq >= {chunks[-1][1]}"), len(chunks) - 1)  # a replay after a failure
+    sweep.finish(spark, checks, state)
+    got = sorted(tuple(r) for r in sweep.emitted(spark, state).collect())
+    assert got == sorted(tuple(r) for r in watermarked.speeding_check_sweep_stream(reports, checks).collect())
+    assert {r[0] for r in got} == {1, 2, 3}
+    all_rows = traffic.speeding_check_sweep(reports, checks).groupBy("check_id").agg(F.sum("n_reports").alias("n")).collect()
+    late = {r.check_id: r.n_dropped for r in sweep.dropped_per_check(spark, checks, state).collect()}
+    assert {r.check_id: r.n for r in all_rows} == {i: late[i] + sum(r[4] for r in got if r[0] == i) for i in (1, 2, 3)}
+    assert late[3] > 0
+    with pytest.raises(ValueError, match="finished"):
+        sweep.process_batch(state, checks, reports, len(chunks))
+
+
 def test_landing_typed_load_stream(spark, scratch_dir):
     incoming = os.path.join(scratch_dir, "incoming", "landing")
     os.makedirs(incoming)
