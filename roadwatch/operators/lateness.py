@@ -58,18 +58,17 @@ def delay_cutoffs(seconds: DataFrame, window_s: int, delays: list[int]) -> DataF
     with_delay = seconds.select("time_s", "min_seq", F.explode(F.array(*[F.lit(int(d)) for d in delays])).alias("delay_s"))
     shifted_t = F.col("time_s").cast("bigint") - F.col("delay_s").cast("bigint")
     shifted = ((shifted_t - F.pmod(shifted_t, F.lit(int(window_s)).cast("bigint"))) / F.lit(int(window_s))).cast("bigint")
-    later = (with_delay.groupBy("delay_s", shifted.alias("idx"))
-             .agg(F.min("min_seq").alias("m"))
-             .select("delay_s", "idx", "m", F.lit(0).alias("is_query"), F.lit(None).cast("bigint").alias("w")))
-    windows = (with_delay.select("delay_s", window_index("time_s", window_s).alias("w")).distinct()
-               .select("delay_s", (F.col("w") + 1).alias("idx"), F.lit(None).cast("bigint").alias("m"),
-                       F.lit(1).alias("is_query"), "w"))
+    own = window_index("time_s", window_s)
+    none = F.lit(None).cast("bigint")
+    # Each second counts towards the windows its shifted time ends, and asks for its own window's cutoff.
+    entries = (with_delay.select("delay_s", F.inline(F.array(
+                   F.struct(shifted.alias("idx"), F.col("min_seq").alias("m"), none.alias("w")),
+                   F.struct((own + 1).alias("idx"), none.alias("m"), own.alias("w")))))
+               .groupBy("delay_s", "idx", "w").agg(F.min("m").alias("m")))
     # Bounded by the number of windows in the time span, per delay.
-    suffix = (Window.partitionBy("delay_s").orderBy(F.col("idx").desc(), F.col("is_query").asc())
+    suffix = (Window.partitionBy("delay_s").orderBy(F.col("idx").desc(), F.col("w").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (later.unionByName(windows)
-            .withColumn("cutoff", F.min("m").over(suffix))
-            .where(F.col("is_query") == 1)
+    return (entries.withColumn("cutoff", F.min("m").over(suffix)).where(F.col("w").isNotNull())
             .select("delay_s", F.col("w").alias("window_idx"), "cutoff"))
 
 

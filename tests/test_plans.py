@@ -43,3 +43,11 @@ def test_filters_reach_the_scan(spark, data_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = text.split("PushedFilters:")[1].split("]")[0]
     assert "EqualTo(dir,0)" in pushed and "GreaterThan(speed,60)" in pushed
+
+
+def test_vehicle_rows_are_aggregated_once_for_both_uses(spark, data_dir):
+    df = feed.vehicle_speed_stream(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan") == 2  # the reports, and their times for the late rule
