@@ -28,7 +28,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -40,6 +40,7 @@ from roadwatch.operators.windowed import fastest_rows
 from roadwatch.plans import traffic
 from roadwatch.sources.text import NO_AGE_LIMIT
 
+PROGRESS_SCHEMA = "max_time_s int, n_dropped bigint, max_seq bigint, open_windows array<bigint>"
 REPORT_SCHEMA = ("report_id bigint, time_s int, vid int, speed int, xway int, lane int, dir int, seg int, pos int")
 
 
@@ -151,40 +152,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _window_dirs(spark: SparkSession, state_dir: str) -> list[int]:
-    """Window starts that hold partial aggregates (one directory listing)."""
-    base = os.path.join(state_dir, "partials")
-    fs, p = _fs(spark, base)
-    if not fs.exists(p):
-        return []
-    starts = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("window_start="):
-            starts.append(int(name.split("=", 1)[1]))
-    return starts
-
-
 def batch_path(state_dir: str, part: str, batch_id: int) -> str:
     return os.path.join(state_dir, part, f"batch_id={batch_id}")
 
 
-def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int):
-    """Running (min, max) passing time after the batch before ``batch_id``; (None, None) if none.
+def _last_progress(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> Row | None:
+    """What the batch before ``batch_id`` recorded (without it: the last batch); None if there was none.
 
     Batch ids of a query are consecutive, so the previous batch's record is
     read directly; the folder is listed only if that record is missing.
     """
-    direct = batch_path(state_dir, "progress", batch_id - 1)
-    if path_exists(spark, direct):
-        row = spark.read.parquet(direct).first()
-        return row["min_time_s"], row["max_time_s"]
+    if batch_id is not None and path_exists(spark, direct := batch_path(state_dir, "progress", batch_id - 1)):
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(direct).first()
     path = os.path.join(state_dir, "progress")
     if not path_exists(spark, path):
-        return None, None
-    rows = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-            .orderBy(F.col("batch_id").desc()).limit(1).collect())
-    return (rows[0]["min_time_s"], rows[0]["max_time_s"]) if rows else (None, None)
+        return None
+    rows = spark.read.schema(f"{PROGRESS_SCHEMA}, batch_id bigint").parquet(path)
+    return (rows if batch_id is None else rows.where(F.col("batch_id") < batch_id)).orderBy(F.desc("batch_id")).first()
 
 
 def _flushed_until(spark: SparkSession, state_dir: str) -> int | None:
@@ -223,7 +207,8 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
     window reads only that window's directory.
     """
     spark = batch.sparkSession
-    prev_min, prev_max = _previous_progress(spark, state_dir, batch_id)
+    before = _last_progress(spark, state_dir, batch_id)
+    prev_max = before["max_time_s"] if before else None
     flushed = _flushed_until(spark, state_dir)
     first_seq, last_seq = batch.agg(F.min("seq"), F.max("seq")).first()
     check_order(spark, state_dir, batch_id, first_seq)
@@ -236,30 +221,25 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
         marked = marked.withColumn("late", F.col("late") | (F.col("window_start") + job.window_s <= flushed))
     marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = marked.agg(F.min("time_s").alias("t0"), F.max("time_s").alias("t1"),
-                           F.sum(F.col("late").cast("bigint")).alias("n_late")).collect()[0]
-        new_max = prev_max if stats["t1"] is None else (stats["t1"] if prev_max is None else max(prev_max, stats["t1"]))
-        new_min = prev_min if stats["t0"] is None else (stats["t0"] if prev_min is None else min(prev_min, stats["t0"]))
+        stats = marked.agg(F.max("time_s").alias("top"), F.sum(F.col("late").cast("bigint")).alias("n_late"),
+                           F.collect_set(F.when(~F.col("late"), F.col("window_start"))).alias("windows")).first()
+        new_max = max((t for t in (prev_max, stats["top"]) if t is not None), default=None)
+        windows = {w for w in [*stats["windows"], *(before["open_windows"] if before else [])]
+                   if flushed is None or w + job.window_s > flushed}
         counted = marked.where(~F.col("late")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         partial = job.partial(counted)
         if "batch_id" not in partial.columns:
             partial = partial.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_start", "batch_id").parquet(os.path.join(state_dir, "partials")))
-        if new_max is not None:
-            hi = new_max - job.delay_s
-            lo = None if prev_max is None else prev_max - job.delay_s
-            closing = [w for w in _window_dirs(spark, state_dir)
-                       if w + job.window_s <= hi and (lo is None or w + job.window_s > lo)
-                       and (flushed is None or w + job.window_s > flushed)]
-            partials = _read_partials(spark, state_dir, closing)
-            if partials is not None:
-                _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
-                            batch_path(state_dir, "emitted", batch_id),
-                            None if csv_dir is None else batch_path(csv_dir, "", batch_id))
-        spark.createDataFrame([(new_min, new_max, int(stats["n_late"] or 0), last_seq)],
-                              "min_time_s int, max_time_s int, n_dropped bigint, max_seq bigint").write.mode("overwrite").parquet(
-            batch_path(state_dir, "progress", batch_id))
+        closing = [w for w in windows if w + job.window_s <= new_max - job.delay_s]
+        partials = _read_partials(spark, state_dir, closing)
+        if partials is not None:
+            _write_rows(job, job.merge(partials.where(F.col("batch_id") <= batch_id)),
+                        batch_path(state_dir, "emitted", batch_id),
+                        None if csv_dir is None else batch_path(csv_dir, "", batch_id))
+        spark.createDataFrame([(new_max, int(stats["n_late"] or 0), last_seq, sorted(windows - set(closing)))],
+                              PROGRESS_SCHEMA).write.mode("overwrite").parquet(batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
 
@@ -314,14 +294,11 @@ def flush(spark: SparkSession, job: WindowJob, state_dir: str, csv_dir: str | No
     Running it again without new input changes nothing. Reports that arrive
     later for a window emitted here are dropped as late.
     """
-    progress = os.path.join(state_dir, "progress")
-    if not path_exists(spark, progress):
+    last = _last_progress(spark, state_dir)
+    if last is None:
         return
-    last = spark.read.parquet(progress).orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
-    lo = None if last["max_time_s"] is None else last["max_time_s"] - job.delay_s
     flushed = _flushed_until(spark, state_dir)
-    still_open = [w for w in _window_dirs(spark, state_dir) if (lo is None or w + job.window_s > lo)
-                  and (flushed is None or w + job.window_s > flushed)]
+    still_open = [w for w in last["open_windows"] if flushed is None or w + job.window_s > flushed]
     partials = _read_partials(spark, state_dir, still_open)
     if partials is not None:
         _write_rows(job, job.merge(partials), batch_path(state_dir, "flushed", last["batch_id"]),
