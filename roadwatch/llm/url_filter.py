@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadwatch.llm.url_rules import WORD_RULES
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -22,14 +24,24 @@ class UrlRule:
     ``host/path`` fits the host and its subdomains where the path begins so. In
     a text with ``*``, which stands for any characters, the whole of host and
     path must fit.
+
+    With ``part`` ``host`` or ``path`` the text is words instead, which fit where
+    they follow each other there, in upper or lower case. They stand whole, except
+    that ``*`` at an end of the text lets the name go on.
     """
 
     verdict: str
     text: str
+    part: str = ""
 
     @property
     def pattern(self) -> str:
         """The rule as a regular expression over host and path."""
+        if self.part:
+            before = "" if self.text.startswith("*") else "(?<![a-z0-9])"
+            after = "" if self.text.endswith("*") else "(?![a-z0-9])"
+            words = "[^a-z0-9/]+".join(map(re.escape, self.text.strip("*").split()))
+            return f"(?si)^[^/]*{'/.*' if self.part == 'path' else ''}{before}{words}{after}"
         if "*" in self.text:
             return "(?s)^" + ".*".join(map(re.escape, self.text.split("*"))) + "$"
         host, slash, path = self.text.partition("/")
@@ -38,7 +50,7 @@ class UrlRule:
     @property
     def tokens(self) -> list[str]:
         """Runs of letters and digits that stand whole in every url that fits."""
-        ends_open = "*" not in self.text
+        ends_open = "*" not in self.text and not self.part
         return [m[0] for m in re.finditer(r"[A-Za-z0-9]+", self.text)
                 if self.text[m.start() - 1:m.start()] != "*" and self.text[m.end():m.end() + 1] != "*"
                 and not (ends_open and "/" in self.text and m.end() == len(self.text))]
@@ -46,9 +58,8 @@ class UrlRule:
 
 #: Top-level rules of the crawl.
 SITE_RULES = [UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"), UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/")]
-#: Site names that stand for gambling, adult and spam pages, alone and below another name.
-PATTERN_RULES = [UrlRule("block", form.format(name)) for name in ("casino-win", "free-bets", "adult-x", "spam-farm")
-                 for form in ("{}.*", "*.{}.*")]
+#: Rules for pages of unwanted kinds, whatever the site.
+PATTERN_RULES = [UrlRule(verdict, text.strip(), part) for part, verdict, texts in WORD_RULES for text in texts.split(",")]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -62,7 +73,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def _rule_table(df: DataFrame, rules: list[UrlRule], fixed: int) -> DataFrame:
     rows = [F.struct(F.lit(i).alias("rule_id"), F.lit(r.verdict).alias("rule_verdict"), F.lit(r.text).alias("rule_text"),
                      F.lit(r.pattern).alias("pattern"), F.lit(i < fixed).alias("site_rule"),
-                     (F.array(*map(F.lit, r.tokens)) if r.tokens else F.array(F.lit(""))).alias("tokens"))
+                     (F.array(*[F.lit(t.lower()) for t in r.tokens]) if r.tokens else F.array(F.lit(""))).alias("tokens"))
             for i, r in enumerate(rules)]
     return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
@@ -80,7 +91,7 @@ def judge_urls(pages: DataFrame, site_rules: list[UrlRule] = SITE_RULES, pattern
     rules = _rule_table(pages, [*site_rules, *pattern_rules], len(site_rules))
     # Every target also has the empty token, under which rules without a whole token are kept.
     tokens = urls.select("target").distinct().select("target", F.explode(F.array_distinct(F.concat(
-        F.array(F.lit("")), F.split("target", "[^A-Za-z0-9]+")))).alias("token"))
+        F.array(F.lit("")), F.split(F.lower("target"), "[^a-z0-9]+")))).alias("token"))
     wanted = rules.select("rule_id", F.explode("tokens").alias("token"))
     common = tokens.join(F.broadcast(wanted.select("token").distinct()), "token").groupBy("token").count()
     rarest = Window.partitionBy("rule_id").orderBy(F.coalesce("count", F.lit(0)), "token")

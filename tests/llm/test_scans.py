@@ -50,6 +50,16 @@ def test_url_rules(spark):
                    (9, "notexample.com", None, "allow"), (9, "notexample.com", None, "allow"), (10, "q.com", None, "block")]
 
 
+def test_unwanted_sites_are_known_by_their_words(spark):
+    blocked = ["http://royal-casino.io", "https://www.BestBets.bets.uk/a", "http://mycasino777.com/", "http://cheap-pills.example.com/x", "https://free.porn/", "http://ads.site.com/",
+               "http://site.com/img/Pixel.gif?u=1", "http://site.com/AdServer/1", "http://stats.doubleclick.net", "http://m.adult-x.example.com/", "http://spam-farm.example.com/"]
+    allowed = ["http://adult-education.org.uk/", "http://alphabet.com/bet", "http://roads.com/loads", "http://www.essex.uk/", "http://anti-spam.io/", "http://socialism.org/",
+               "http://pixel.com/gif", "http://site.com/casinos-history", "http://govern.ad/", "http://oilspills.org/", "http://tracker.debian.org/"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    got = {(blocked + allowed)[r.page_id]: r.verdict for r in judge_urls(pages, site_rules=[]).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_differences_are_recovered():
     rng = np.random.default_rng(1)
     pool = np.unique(rng.integers(0, 1 << 63, 5000, dtype=np.uint64))
