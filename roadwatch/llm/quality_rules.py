@@ -3,9 +3,10 @@
 Each document gets a few counts. Documents with hardly any words or mostly
 repeated passages fail outright. For the rest the counts become a vector of
 shares, and each (lang, source) group gets a minimum-covariance-determinant
-estimate: its centre and covariance come from the three quarters of its
-documents that lie closest to the centre, found by repeated steps. Documents
-far from their group's centre, by Mahalanobis distance, are rejected.
+estimate: its centre and covariance come from the half of its documents that
+lie closest to the centre, found by repeated steps, so that junk cannot shape
+them while it is the smaller part of a group. Documents far from their group's
+centre, by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: Share of a group that its estimate rests on.
-CORE_SHARE = 0.75
-#: Makes the covariance of the closest three quarters that of all, for four normal dimensions.
-CORE_SPREAD = 1.485
+CORE_SHARE = 0.5
+#: Makes the covariance of the closest half that of all, for four normal dimensions.
+CORE_SPREAD = 2.109
 #: Squared distance beyond which a document is an outlier.
 MAX_DISTANCE = 35.0
 STEPS = 3
@@ -103,7 +104,7 @@ def _distances(vectors: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre (m0..) and Cholesky factor (l00..) per group, from its closest three quarters."""
+    """Centre (m0..) and Cholesky factor (l00..) per group, from its closest half."""
     names = list(FEATURES)
     floors = [floor for _, floor in FEATURES.values()]
     start = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(names)])

@@ -34,6 +34,11 @@ def test_rules_reject_outliers_and_keep_the_rest(spark, corpus):
     assert kept == [*range(200), 500, 500]
 
 
+def test_rules_reject_junk_that_is_a_large_part_of_a_group(spark, corpus):
+    rows = [(i, prose(i)) for i in range(120)] + [(i, symbols(i)) for i in range(120, 200)]
+    assert sorted(r.doc_id for r in keep_good(spark, corpus(rows)).collect()) == [*range(120)]
+
+
 def test_rules_take_null_groups_and_empty_tables(spark, corpus):
     assert all(r.kept for r in quality_rules(spark, corpus([(i, prose(i)) for i in range(20)], None, None)).collect())
     assert quality_rules(spark, corpus([])).count() == 0
