@@ -2,9 +2,9 @@
 
 Patterns find candidates with their exact places. Each candidate's hash is then
 counted over the whole corpus by distinct repositories and owners: a value that
-many owners have is an example someone copied, one that a single owner has
-looks live. Opaque tokens without a telling name or prefix count as secrets
-only if they look live.
+many owners have is an example that was copied from one to the next. One that
+few have looks live, since a real key also turns up where its text is mirrored
+or quoted.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ BASE_KINDS = {
 _OPAQUE = "[A-Za-z0-9_+/-]"
 ADDED_KINDS = {"opaque": (rf"(?<!{_OPAQUE}){_OPAQUE}{{24,}}", 24, rf"{_OPAQUE}{{24}}")}
 KINDS = [*BASE_KINDS, *ADDED_KINDS]
-#: More owners than this have a value only if it was copied.
-LIVE_OWNERS = 1
+#: More owners than this have a value only if it is a widely copied example.
+LIVE_OWNERS = 9
 MASK = "[secret]"
 _FOUND = "array<struct<start:int,kind:int,end:int,hash:string>>"
 
@@ -62,9 +62,8 @@ def secret_findings(spark: SparkSession, docs: DataFrame, repository: Column, ow
 
     ``findings`` lists (start, kind, end, hash, repositories, owners, live) by
     start and kind, places in code points with the end exclusive. ``live``
-    values belong to one owner at most. All assignments, access keys and long
-    hex strings are listed; opaque tokens only if live and not inside another
-    finding. Null texts count as empty, a null repository or owner as one of
+    values belong to ``LIVE_OWNERS`` owners at most. Opaque tokens that overlap
+    another kind of finding are part of it and not listed again. Null texts count as empty, a null repository or owner as one of
     its own. Repeated rows stay, each with its findings.
     """
     scratch = Scratch(spark)
@@ -80,8 +79,8 @@ def secret_findings(spark: SparkSession, docs: DataFrame, repository: Column, ow
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "start", "kind", "end", "hash", "repositories", "owners", "live"))).alias("all")))
     opaque = KINDS.index("opaque")
-    kept = F.filter("all", lambda f: (f["kind"] < opaque) | (f["live"] & ~F.exists(
-        "all", lambda o: (o["kind"] < opaque) & (o["start"] < f["end"]) & (f["start"] < o["end"]))))
+    kept = F.filter("all", lambda f: (f["kind"] < opaque) | ~F.exists(
+        "all", lambda o: (o["kind"] < opaque) & (o["start"] < f["end"]) & (f["start"] < o["end"])))
     named = F.transform(kept, lambda f: f.withField("kind", F.get(F.array(*map(F.lit, KINDS)), f["kind"])))
     out = found.select("row", "doc_id").join(listed.select("row", named.alias("findings")), "row", "left")
     kind = "array<struct<start:int,kind:string,end:int,hash:string,repositories:bigint,owners:bigint,live:boolean>>"
@@ -102,14 +101,16 @@ def masked_text(text: Column, findings: Column) -> Column:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang, source, n_chars) with all findings masked and ``n_chars`` brought up to date.
+    """``docs`` (doc_id, text, lang, source, n_chars) with secrets masked and ``n_chars`` brought up to date.
 
-    A source stands for an owner, and its texts in one language for a repository.
+    Only opaque tokens that are widely copied examples stay. A source stands for an owner, and its texts in one language for a repository.
     """
     # Equal texts have equal findings, so id and text digest find a row's own, with or without an id.
     key = F.struct("doc_id", F.sha2("text", 256).alias("text"))
     keyed = docs.where("text IS NOT NULL").select(key.alias("doc_id"), "text", "source", "lang")
-    found = secret_findings(spark, keyed, F.concat_ws("/", "source", "lang"), F.col("source")).where(F.size("findings") > 0)
+    found = secret_findings(spark, keyed, F.concat_ws("/", "source", "lang"), F.col("source"))
+    secret = F.filter("findings", lambda f: (f["kind"] != "opaque") | f["live"])
+    found = found.select("doc_id", secret.alias("findings")).where(F.size("findings") > 0)
     found = found.groupBy("doc_id").agg(F.first("findings").alias("findings")).select(
         F.col("doc_id.doc_id").alias("found_id"), F.col("doc_id.text").alias("found_text"), "findings")
     joined = docs.join(found, F.col("found_id").eqNullSafe(docs["doc_id"]) & (F.col("found_text") == F.sha2(docs["text"], 256)), "left")

@@ -21,7 +21,7 @@ def test_secret_places_and_owners(spark):
     got = [(r.doc_id, [(f.kind, f.start, f.end, f.live) for f in r.findings])
            for r in secret_findings(spark, docs, F.col("source"), F.col("source")).orderBy("doc_id").collect()]
     assert got == [(1, [("assign", 3, 21, True), ("access", 23, 47, True)]), (2, []), (3, []), (4, []), (5, [("opaque", 2, 32, True)]),
-                   (6, []), (7, []), (8, [("hex", 0, 32, True)]), (8, [("hex", 0, 32, True)])]
+                   (6, [("opaque", 7, 37, True)]), (7, [("opaque", 0, 30, True)]), (8, [("hex", 0, 32, True)]), (8, [("hex", 0, 32, True)])]
 
 
 def test_secrets_are_masked(spark, corpus):
@@ -31,6 +31,14 @@ def test_secrets_are_masked(spark, corpus):
     assert mask_secrets(spark, docs).columns == docs.columns
 
 
+def test_opaque_tokens_are_masked_unless_many_owners_have_them(spark):
+    rows = [(i, OPAQUE, f"site{i}") for i in range(2)] + [(i, OPAQUE[::-1], f"site{i}") for i in range(2, 14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en")).withColumn("n_chars", F.lit(30).cast("long"))
+    found = {r.doc_id: [(f.owners, f.live) for f in r.findings] for r in secret_findings(spark, docs, F.col("source"), F.col("source")).collect()}
+    assert found == {i: [(2, True)] if i < 2 else [(12, False)] for i in range(14)}
+    assert {r.doc_id: r.text for r in mask_secrets(spark, docs).collect()} == {i: MASK if i < 2 else OPAQUE[::-1] for i in range(14)}
+
+
 def test_licenses(spark, corpus):
     filler = "word " * 37
     rows = [(1, filler + "LICENSED under the Apache-License; version 2.0 " + filler), (2, "licensed under the sun"), (3, None), (4, ""),
