@@ -2,7 +2,7 @@
 
 Texts and licence templates are cut into pairs of neighbouring words. Pairs that
 no template has cannot take part in a match and are left out early. The rest of
-each text is read in overlapping windows. MinHash values of a window, one per
+each text is read in overlapping windows, long ones for long templates. MinHash values of a window, one per
 band, retrieve templates that share a value; templates that are really there
 are then confirmed by the exact share of their word pairs in the window.
 """
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadwatch.llm.common import Scratch, let
+from roadwatch.llm.license_texts import FULL_TEXTS, HEADERS, NOTICES
 
-#: Bands of one MinHash value each. A window that holds 80 % of a template's pairs, and as many
-#: pairs of other templates again, has a similarity of 0.44: 1 - 0.56 ** 20 finds it in 99.999 % of cases.
-BANDS = 20
+#: Bands of one MinHash value each. A window that holds 80 % of a template's pairs, and else only pairs of other
+#: templates, has a similarity of 0.19 at least: 1 - 0.81 ** 40 finds it in 99.98 % of cases.
+BANDS = 40
 #: Least share of a template's word pairs in a window.
 CONTAINED = 0.8
 
@@ -32,16 +33,8 @@ class LicenseTemplate:
     text: str
 
 
-TEMPLATES = [
-    LicenseTemplate("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    LicenseTemplate("cc-by-4.0", "Licensed under CC BY 4.0"),
-    LicenseTemplate("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    LicenseTemplate("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    LicenseTemplate("gpl-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    LicenseTemplate("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    LicenseTemplate("mit", "Released under the MIT License"),
-    LicenseTemplate("proprietary", "All rights reserved"),
-]
+TEMPLATES = [LicenseTemplate(name, text) for name, text in [*NOTICES, *HEADERS, *FULL_TEXTS]]
+TEMPLATES += [LicenseTemplate(name, f"SPDX-License-Identifier: {name}") for name in sorted({t.name for t in TEMPLATES} - {"proprietary"})]
 
 
 def _words(text: Column) -> Column:
@@ -67,17 +60,20 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, templates: list[LicenseT
 
     ``licenses`` lists (name, share, start), start being the word where the
     window with the largest share begins, by name. Upper and lower case and
-    punctuation do not matter. Where one template's wording is part of a longer
-    match, as for versions of one licence, only templates with the largest share
-    thereabouts are listed. Null and empty texts have none; repeated rows stay.
+    punctuation do not matter. A licence may have several templates. Where others
+    explain most of the words that a template matches, and more words in all, as
+    for versions of one licence, it is not listed. Null and empty texts have none;
+    repeated rows stay.
     """
     scratch = Scratch(spark)
-    known = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(t.name).alias("name"), _words(F.lit(t.text)).alias("words")) for t in templates])))
-    known = known.select("name", F.size("words").alias("n_words"), F.array_distinct(_pairs(F.col("words"))).alias("template")).collect()
-    hashes = sorted({h for row in known for h in row["template"]})
-    # Windows are twice as long as the longest template and overlap by half, so each match lies whole in one.
-    step = max(row["n_words"] for row in known)
+    table = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("template_id"), F.lit(t.name).alias("name"), _words(F.lit(t.text)).alias("words")) for k, t in enumerate(templates)])))
+    # Windows are two steps long and overlap by half, so each match lies whole in one. A step is the template's length, rounded up to a power of two.
+    step = F.expr("shiftleft(1, length(bin(size(words) - 1)))")
+    table = table.select("template_id", "name", step.alias("step"), F.array_distinct(_pairs(F.col("words"))).alias("template"))
+    hashes = [row["pair"] for row in table.select(F.explode("template").alias("pair")).distinct().collect()]
+    enough = F.min(F.ceil(F.size("template") * CONTAINED)).over(Window.partitionBy("step"))
+    steps = table.withColumn("enough", enough).select("step", "enough", F.explode("template").alias("pair")).distinct()
 
     def places(words: Column) -> Column:
         found = F.transform(words, lambda w, i: F.when(F.xxhash64(w, F.get(words, i + 1)).isin(hashes), F.struct(
@@ -86,21 +82,27 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, templates: list[LicenseT
 
     seen = scratch.keep(docs.select("doc_id", let(_words(F.coalesce("text", F.lit(""))), places).alias("seen"))
                         .withColumn("row", F.monotonically_increasing_id()))
-    windows = (seen.where(F.size("seen") > 0).select("row", F.inline("seen"))
-               .withColumn("window", F.explode(F.array(F.floor(F.col("at") / step), F.floor(F.col("at") / step) - 1)))
-               .groupBy("row", "window").agg(F.collect_set("pair").alias("pairs")))
-    table = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(row["name"]).alias("name"), F.array(*map(F.lit, row["template"])).alias("template")) for row in known])))
-    index = _banded(table.withColumn("pairs", F.col("template"))).select("band", "value", "name", "template")
-    share = F.size(F.array_intersect("pairs", "template")) / F.size("template")
-    matches = (_banded(windows).join(F.broadcast(index), ["band", "value"]).select("row", "window", "name", share.alias("share"))
-               .where(F.col("share") >= CONTAINED).distinct())
-    # A notice lies whole in one window and partly in the next, where a similar template may seem as good.
-    around = Window.partitionBy("row").orderBy("window").rangeBetween(-1, 1)
-    listed = (matches.withColumn("most", F.max("share").over(around)).where("share = most").groupBy("row", "name")
-              .agg(F.max(F.struct("share", (-F.col("window")).alias("before"))).alias("m"))
+    nth = F.floor(F.col("at") / F.col("step"))
+    windows = (seen.where(F.size("seen") > 0).select("row", F.inline("seen")).join(F.broadcast(steps), "pair")
+               .withColumn("window", F.explode(F.array(nth, nth - 1)))
+               .groupBy("row", "step", "window", "enough").agg(F.collect_list(F.struct("at", "pair")).alias("places"))
+               .withColumn("pairs", F.array_distinct("places.pair")).where(F.size("pairs") >= F.col("enough")))
+    index = _banded(table.withColumn("pairs", F.col("template"))).drop("pairs")
+    both = F.size(F.array_intersect("pairs", "template"))
+    matches = (_banded(windows).join(F.broadcast(index), ["step", "band", "value"])
+               .withColumn("score", F.struct(both.alias("n"), (both / F.size("template")).alias("share")))
+               .where(F.col("score.share") >= CONTAINED)
+               .select("row", "step", "window", "template_id", "name", "score", F.filter(
+                   "places", lambda p: F.array_contains("template", p["pair"]))["at"].alias("at"))
+               .dropDuplicates(["row", "window", "template_id"]))
+    # Each word goes to the match that explains most; a match stays unless others take more than half of its words.
+    words = matches.withColumn("at", F.explode("at")).withColumn("best", F.max("score").over(Window.partitionBy("row", "at")))
+    own = F.avg((F.col("score") == F.col("best")).cast("int"))
+    start = F.greatest(F.col("window") * F.col("step"), F.lit(0))
+    listed = (words.groupBy("row", "window", "template_id", "name", "step", "score").agg(own.alias("own")).where("own >= 0.5")
+              .groupBy("row", "name").agg(F.max(F.struct("score.share", (-start).alias("before"))).alias("m"))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-                  "name", F.col("m.share").alias("share"), F.greatest(-F.col("m.before") * step, F.lit(0)).alias("start")))).alias("licenses")))
+                  "name", F.col("m.share").alias("share"), (-F.col("m.before")).alias("start")))).alias("licenses")))
     none = F.array().cast("array<struct<name:string,share:double,start:bigint>>")
     return scratch.finish(seen.select("row", "doc_id").join(listed, "row", "left").select(
         "doc_id", F.coalesce("licenses", none).alias("licenses")))
