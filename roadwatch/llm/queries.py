@@ -12,12 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import byte_bpe, packing, quality_crf
+from roadwatch.llm.collocations import collocations
+from roadwatch.llm.common import Scratch
+from roadwatch.llm.lexical_search import search
 from roadwatch.llm.license_scan import scan_licenses
 from roadwatch.llm.quality_rules import quality_rules
 from roadwatch.llm.secret_scan import BASE_KINDS, secret_findings
 from roadwatch.llm.similarity_join import near_duplicates
+from roadwatch.llm.token_counts import count_tokens
 from roadwatch.llm.url_filter import judge_urls
 
+#: Tokens that a model reads at once.
+TOKEN_LIMIT = 4096
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table of the folder."""
@@ -78,3 +85,24 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules(spark, table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long to be read at once.
+
+    Starts without stored counts, so that no earlier run has a part in the result.
+    """
+    scratch = Scratch(spark)
+    counted = count_tokens(spark, table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), f"{scratch.root}/counts")
+    scratch.close()
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(spark, table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def ranked_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(spark, table(spark, tables_dir, "documents"))
