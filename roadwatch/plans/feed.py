@@ -7,9 +7,13 @@ for what each computes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.plans import traffic, trips, watermarked
+from roadwatch.plans import convoys as together
+from roadwatch.plans import roads, speeders, traffic, trips, watermarked
+from roadwatch.session import checkpoint_dir
 from roadwatch.sources import position_reports, segment_watches, speed_checks
 
 
@@ -105,6 +109,37 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.congestion_episodes(position_reports(spark, tables_dir))
 
 
+def entry_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.entry_conditions(position_reports(spark, tables_dir))
+
+
+def trip_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.trip_matrix(position_reports(spark, tables_dir))
+
+
+def convoys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return together.convoys(position_reports(spark, tables_dir))
+
+
+def congestion_fronts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roads.congestion_fronts(position_reports(spark, tables_dir))
+
+
+def speed_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roads.speed_change_points(position_reports(spark, tables_dir))
+
+
+def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roads.route_travel_times(position_reports(spark, tables_dir))
+
+
+def frequent_speeders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the hourly summaries in the checkpoint folder and answers every span from them."""
+    stored = f"{checkpoint_dir(spark).rstrip('/')}/hourly-speeders-{uuid.uuid4().hex}"
+    speeders.hourly_speeders(position_reports(spark, tables_dir)).write.parquet(stored)
+    return speeders.frequent_speeders(spark.read.parquet(stored))
+
+
 # --- what the watermarked streams emit --------------------------------------
 
 def exit_lane_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

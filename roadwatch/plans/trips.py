@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions import check_window_length, window_start
+from roadwatch.functions import HOUR_S, check_window_length, window_start
 from roadwatch.operators.filters import complete
 from roadwatch.plans.traffic import END_SEG, SPEED_LIMIT, START_SEG
 
@@ -52,6 +52,47 @@ def vehicle_trips(reports: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
         F.col("last_xway").alias("exit_xway"), F.col("last_seg").alias("exit_seg"), "n_reports")
 
 
+def entry_conditions(reports: DataFrame, gap_s: int = TRIP_GAP_S, window_s: int = SLOW_WINDOW_S) -> DataFrame:
+    """Each trip with the traffic its driver met: the latest known mean speed of the entry segment.
+
+    Speeds are averaged per window of ``window_s`` seconds; only windows that
+    had ended when the trip began count, however long ago. Columns: vid,
+    start_time_s, xway, dir, seg, window_start, n_reports, avg_speed
+    (truncated); the last three are null where nothing was known.
+    """
+    check_window_length(window_s)
+    road = ["xway", "dir", "seg"]
+    trips = runs_of_reports(reports, ["vid"], road, gap_s).select(
+        "vid", "start_time_s", *[F.col(f"first_{c}").alias(c) for c in road], window_start("start_time_s", window_s).alias("entered"))
+    windows = (complete(reports, ["speed"]).groupBy(*road, window_start("time_s", window_s).alias("window_start"))
+               .agg(F.sum("speed").alias("total"), F.count(F.lit(1)).alias("n_reports")))
+    # A window is the latest known one from its end until the next one with speeds ends. Listing these
+    # windows of entry, as many as the road has segments and the feed has windows, makes the lookup an equi-join.
+    last = reports.agg(F.max("time_s")).first()[0] or 0
+    until = F.lead("window_start").over(Window.partitionBy(*road).orderBy("window_start"))
+    ended = F.col("window_start") + window_s
+    entered = F.sequence(ended, F.greatest(F.coalesce("until", F.lit(last)), ended), F.lit(window_s).cast("bigint"))
+    known = windows.withColumn("until", until).select(
+        *road, "window_start", "n_reports", F.expr("CAST(total DIV n_reports AS INT)").alias("avg_speed"), F.explode(entered).alias("entered"))
+    return trips.join(known, [*road, "entered"], "left").select("vid", "start_time_s", *road, "window_start", "n_reports", "avg_speed")
+
+
+def trip_matrix(reports: DataFrame, gap_s: int = TRIP_GAP_S, window_s: int = HOUR_S) -> DataFrame:
+    """Trips by entry, exit and starting hour, with the subtotals over each and all of them.
+
+    Columns: entry_xway, entry_seg, exit_xway, exit_seg, hour_start, n_trips,
+    avg_duration_s (truncated). Subtotals have nulls for what they sum over.
+    """
+    check_window_length(window_s)
+    trips = vehicle_trips(reports, gap_s).select(
+        F.struct("entry_xway", "entry_seg").alias("entry"), F.struct("exit_xway", "exit_seg").alias("exit"),
+        window_start("start_time_s", window_s).alias("hour_start"), (F.col("end_time_s") - F.col("start_time_s")).alias("duration"))
+    # Each combination is added up once, so the eight groupings copy combinations rather than trips.
+    counted = trips.groupBy("entry", "exit", "hour_start").agg(F.count(F.lit(1)).alias("n"), F.sum("duration").alias("total"))
+    return (counted.cube("entry", "exit", "hour_start").agg(F.sum("n").alias("n_trips"), F.sum("total").alias("total"))
+            .select("entry.*", "exit.*", "hour_start", "n_trips", F.expr("CAST(total DIV n_trips AS INT)").alias("avg_duration_s")))
+
+
 def section_speed_control(reports: DataFrame, start_seg: int = START_SEG, end_seg: int = END_SEG,
                           speed_limit: int = SPEED_LIMIT, gap_s: int = PASSAGE_GAP_S) -> DataFrame:
     """Eastbound passages of a whole section that were faster than ``speed_limit`` on average.
