@@ -177,6 +177,12 @@ def _flushed_until(spark: SparkSession, state_dir: str) -> int | None:
     return spark.read.parquet(path).agg(F.max("end_s")).first()[0] if path_exists(spark, path) else None
 
 
+def read_batch(spark: SparkSession, state_dir: str, part: str, batch_id: int, schema: str) -> DataFrame:
+    """What a batch wrote to one part of the state; no rows if it wrote nothing."""
+    path = batch_path(state_dir, part, batch_id)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def check_order(spark: SparkSession, state_dir: str, batch_id: int, first_seq: int | None) -> None:
     """Reject a batch whose reports arrived before those of the previous batch."""
     before = batch_path(state_dir, "progress", batch_id - 1)
@@ -307,28 +313,23 @@ def flush(spark: SparkSession, job: WindowJob, state_dir: str, csv_dir: str | No
             os.path.join(state_dir, "flushed_until"))
 
 
+def _no_rows(spark: SparkSession, job: WindowJob) -> DataFrame:
+    """The job's window rows for a feed without reports: none, but with all columns."""
+    reports = spark.createDataFrame([], REPORT_SCHEMA).withColumn("seq", F.col("report_id"))
+    passing = job.passing(reports).withColumn("window_start", window_start("time_s", job.window_s))
+    return job.merge(job.partial(passing.withColumn("batch_id", F.lit(0).cast("bigint"))))
+
+
 def emitted(spark: SparkSession, job: WindowJob, state_dir: str, output: str | None = None) -> DataFrame:
-    """All rows the job has emitted so far, including the end-of-input flush."""
-    paths = []
+    """All rows the job has emitted so far, including the end-of-input flush; none if no report has passed its filter."""
+    name = output or next(iter(job.outputs), "")
+    rows = _no_rows(spark, job)
+    rows = job.outputs[name](rows) if name else rows
     for part in ("emitted", "flushed"):
         base = os.path.join(state_dir, part)
-        if not path_exists(spark, base):
-            continue
-        paths.append(base)
-    frames = []
-    for base in paths:
-        if job.outputs:
-            name = output or next(iter(job.outputs))
-            frames.append(spark.read.parquet(os.path.join(base, "batch_id=*", name)))
-        else:
-            df = spark.read.parquet(base)
-            frames.append(df.drop("batch_id") if "batch_id" in df.columns else df)
-    if not frames:
-        raise ValueError(f"no window has been emitted under {state_dir} yet")
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
+        if path_exists(spark, base):
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(os.path.join(base, "batch_id=*", name)))
+    return rows
 
 
 def dropped_count(spark: SparkSession, state_dir: str) -> int:

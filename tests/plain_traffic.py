@@ -186,3 +186,47 @@ def frequent_speeders(reports):
             own += per_hour[end - 1]
             out[start, end] = own.copy()
     return out
+
+
+def arrivals(reports):
+    """Reports in order of arrival, copies together."""
+    groups = defaultdict(list)
+    for r in reports:
+        groups[r.report_id].append(r)
+    return [groups[i] for i in sorted(groups)]
+
+
+def silent_vehicles(reports):
+    """Goes through the reports as they arrive, and after each looks for vehicles that have become silent."""
+    latest, raised, stream_s = {}, set(), -1
+    for r, *_ in arrivals(reports):
+        if r.vid not in latest or r.time_s >= latest[r.vid].time_s:
+            latest[r.vid] = r
+        stream_s = max(stream_s, r.time_s)
+        raised |= {(v.report_id, v.vid, v.time_s, v.xway, v.dir, v.seg) for v in latest.values()
+                   if v.lane != 4 and stream_s - v.time_s > 120}
+    return raised
+
+
+def late_corrections(reports):
+    counted, issued, watermark = defaultdict(list), defaultdict(list), -1
+
+    def issue(window):
+        first = min(counted[window], key=lambda r: (r.time_s, r.report_id))
+        issued[window].append((first.time_s, first.xway, first.lane, len(counted[window])))
+
+    for copies in arrivals(r for r in reports if r.lane == 4):
+        time_s = copies[0].time_s
+        window = time_s // 3600 * 3600
+        late = window + 3600 <= watermark
+        counted[window] += copies
+        if late:
+            issue(window)
+        watermark = max(watermark, time_s)
+        for other in sorted(counted):
+            if not issued[other] and other + 3600 <= watermark:
+                issue(other)
+    for window in counted:
+        if not issued[window]:
+            issue(window)
+    return {(window, i, *row) for window, rows in issued.items() for i, row in enumerate(rows, 1)}
