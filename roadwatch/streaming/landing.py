@@ -30,6 +30,10 @@ JOBS = {
 }
 
 
+#: Files that one micro-batch takes; each is still a run of its own.
+FILES_PER_BATCH = 1_000
+
+
 def _batch(path: str, batch: str) -> str:
     return os.path.join(path, batch)
 
@@ -62,7 +66,7 @@ def _start(spark: SparkSession, landing_dir: str, max_files_per_trigger: int, na
 
 
 def start_typed_load(spark: SparkSession, landing_dir: str, typed_dir: str, quarantine_dir: str,
-                     checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int = 1
+                     checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH
                      ) -> StreamingQuery:
     """Append valid lines to a typed report table and the rest to a quarantine table."""
 
@@ -79,7 +83,7 @@ def start_typed_load(spark: SparkSession, landing_dir: str, typed_dir: str, quar
 
 
 def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                    available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Check each new file for the three jobs and run every job the file passes.
 
     Writes ``validation`` (one row per file and job) and, per job, the job's
@@ -93,9 +97,9 @@ def start_file_jobs(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
          .csv(_batch(os.path.join(out_dir, "csv", name), part), header=False))
 
     def handle(batch: DataFrame, part: str) -> None:
-        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            file_validation(parse_lines(lines)).write.mode("overwrite").parquet(
+            file_validation(lines).write.mode("overwrite").parquet(
                 _batch(os.path.join(out_dir, "validation"), part))
             for job, (job_rows, columns) in JOBS.items():
                 rows, path = job_rows(lines), _batch(os.path.join(out_dir, job), part)

@@ -136,7 +136,7 @@ def profile(rows):
     out = []
     for name, lines in by_file(rows).items():
         n_blank = sum(1 for r in lines if r["line"] in ("", "\r"))
-        n_rep = sum(1 for a, b in zip(lines, lines[1:]) if b["line_no"] == a["line_no"] + 1 and a["line"] == b["line"])
+        n_rep = sum(1 for a, b in zip(lines, lines[1:]) if b["line_no"] == a["line_no"] + 1 and a["line"].removesuffix("\r") == b["line"].removesuffix("\r"))
         valid_times = []
         for r in lines:
             p = fields(r["line"])

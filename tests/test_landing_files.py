@@ -74,9 +74,11 @@ def test_feed_files_must_land_in_order(spark, scratch_dir):
         feed.process_batch(job, scratch_dir, reports(spark, [(4, 20)]), 1)
 
 
-def test_file_jobs_write_csv_and_survive_a_restart(spark, scratch_dir):
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_file_jobs_write_csv_and_survive_a_restart(spark, scratch_dir, files_per_batch):
     def run():
-        landing.start_file_jobs(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/c").awaitTermination()
+        landing.start_file_jobs(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/c",
+                                max_files_per_trigger=files_per_batch).awaitTermination()
         return {job: sorted((r.file_name, r.value) for r in spark.read.text(f"{scratch_dir}/out/csv/{job}").collect())
                 for job in ("exit_lane", "vehicle_speed", "fastest")}
 
