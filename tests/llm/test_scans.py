@@ -1,6 +1,8 @@
 """Secrets, licences, urls, fingerprints and chat windows. Credentials and chat turns are made up for the tests."""
 
 import hashlib
+import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -40,6 +42,42 @@ def test_opaque_tokens_are_masked_unless_many_owners_have_them(spark):
     assert {r.doc_id: r.text for r in mask_secrets(spark, docs).collect()} == {i: MASK if i < 2 else OPAQUE[::-1] for i in range(14)}
 
 
+def plain_findings(text):
+    """(start, end, kind) of all secrets, from Python's own patterns."""
+    assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    found = [(m.start(), m.end(), "assign") for m in re.finditer(f"(?i:{assign})([A-Za-z0-9+/_.=-]+)", text) if len(m[1]) >= 6]
+    found += [(m.start(), m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), m.end(), "hex") for m in re.finditer("[0-9a-f]{24,}", text)]
+    opaque = [(m.start(), m.end(), "opaque") for m in re.finditer("[A-Za-z0-9_+/-]+", text)
+              if len(m[0]) >= 24 and all(re.search(part, m[0]) for part in ("[A-Z]", "[a-z]", "[0-9]"))]
+    return sorted(found + [o for o in opaque if not any(a < o[1] and o[0] < b for a, b, _ in found)],
+                  key=lambda f: (f[0], ["assign", "access", "hex", "opaque"].index(f[2])))
+
+
+def test_many_secrets_equal_plain_python(spark, corpus):
+    # Made-up credentials among other words, some of them overlapping.
+    rng = random.Random(2)
+    parts = [lambda: "key" + "".join(rng.choices("abcXYZ019_", k=30)), lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([20, 24, 40]))),
+             lambda: "AKIA" + "".join(rng.choices("ABC123", k=rng.choice([9, 16, 30]))), lambda: "Token = '" + "".join(rng.choices("abc/.12", k=rng.choice([4, 9]))),
+             lambda: "api_key:AKIA" + "Q7" * 9 + "abcdef0123456789" * 2, lambda: "é🎉 word", lambda: "secret: password=", lambda: ""]
+    rows = [(i, rng.choice([" ", "", "\n", "🎉"]).join(rng.choice(parts)() for _ in range(n))) for i, n in enumerate([0, 1, 2, 5, 9, 30, 30, 100, 100, 4000])]
+    docs = corpus(rows)
+    got = {r.doc_id: [(f.start, f.end, f.kind) for f in r.findings] for r in secret_findings(spark, docs, F.col("source"), F.col("source")).collect()}
+    expected = {i: plain_findings(text) for i, text in rows}
+    assert got == expected and len(expected[9]) > 1000
+    for r in mask_secrets(spark, docs).collect():
+        at, out = 0, ""
+        for start, end, _ in expected[r.doc_id]:
+            if start >= at:
+                out += rows[r.doc_id][1][at:start] + MASK
+            at = max(at, end)
+        assert (r.text, r.n_chars) == ((out + rows[r.doc_id][1][at:]), len(out + rows[r.doc_id][1][at:]))
+
+
+def test_secrets_of_an_empty_table(spark, corpus):
+    assert secret_findings(spark, corpus([]), F.col("source"), F.col("source")).count() == mask_secrets(spark, corpus([])).count() == 0
+
+
 def test_licenses(spark, corpus):
     filler = "word " * 37
     rows = [(1, filler + "LICENSED under the Apache-License; version 2.0 " + filler), (2, "licensed under the sun"), (3, None), (4, ""),
