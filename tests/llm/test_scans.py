@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from roadwatch.llm.chat_windows import format_windows, read_back
-from roadwatch.llm.fingerprint import compare_versions, differences
+from roadwatch.llm.fingerprint import compare_stored, compare_versions, differences
 from roadwatch.llm.license_scan import scan_licenses
 from roadwatch.llm.license_texts import FULL_TEXTS, HEADERS
 from roadwatch.llm.secret_scan import MASK, mask_secrets, secret_findings
@@ -125,6 +125,39 @@ def test_differences_are_recovered():
         assert sorted(only_x) == sorted(set(x.tolist()) - set(y.tolist())) and sorted(only_y) == sorted(set(y.tolist()) - set(x.tolist()))
 
 
+def plain_likeness(a, b):
+    """Share of common passages, cut byte by byte."""
+    sets = []
+    for text in (a, b):
+        passages = set()
+        for line in (text or "").encode().splitlines(keepends=True):
+            start = 0
+            for at in range(8, len(line)):
+                if int.from_bytes(line[at - 8:at], "little") * 0x9E3779B97F4A7C15 % 2**64 < 2**59:
+                    passages.add(line[start:at])
+                    start = at
+            passages.add(line[start:])
+        sets.append(passages)
+    return len(sets[0] & sets[1]) / len(sets[0] | sets[1]) if sets[0] | sets[1] else 1.0
+
+
+def test_likeness_equals_plain_python_and_survives_insertions(spark):
+    rng = random.Random(9)
+    line = " ".join("".join(rng.choices("abcdeéö", k=rng.randint(1, 9))) for _ in range(550))
+    pairs = [(line, "x" + line), (line, line[:1500] + line[1600:]), ("a\nb\n" + line, line), (line, None), ("", ""), ("a" * 999, "a" * 998 + "b"),
+             ("short", "short\n"), (line[:40], line[:41])]
+    docs = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "doc_id long, text string, other string")
+    got = compare_versions(docs, "text", {"other": True})
+    likeness = {r.doc_id: r.other_likeness for r in got.collect()}
+    assert all(abs(likeness[i] - plain_likeness(*pair)) < 1e-9 for i, pair in enumerate(pairs))
+    assert likeness[0] > 0.9 and likeness[1] > 0.85
+    # Stored fingerprints tell the same as the texts, unless they differ too much.
+    stored = {r.doc_id: r for r in compare_stored(got, "text_fingerprint", "other_fingerprint").collect()}
+    assert (stored[0].n_only_first, stored[0].n_only_second) in {(1, 1), (1, 2), (2, 1), (2, 2)}
+    assert (stored[4].n_only_first, stored[4].n_only_second) == (0, 0) and stored[3].n_only_first is None
+    assert compare_versions(docs.limit(0), "text", {"other": True}).count() == 0
+
+
 def test_fingerprint_likeness(spark):
     text = "\n".join(f"line number {i} of this text" for i in range(50))
     rows = [(1, text, text), (2, text, text[:700] + "other"), (3, text, None), (4, None, ""), (5, "a", "b")]
