@@ -4,13 +4,16 @@ Each document gets a few counts. Documents with hardly any words or mostly
 repeated passages fail outright. For the rest the counts become a vector of
 shares, and each (lang, source) group gets a minimum-covariance-determinant
 estimate: its centre and covariance come from the half of its documents that
-lie closest to the centre, found by repeated steps, so that junk cannot shape
-them while it is the smaller part of a group. Documents far from their group's
+lie closest together, so that junk cannot shape them while it is the smaller
+part of a group. Several starts each move to the half nearest to them, step by
+step, and the one whose covariance ends with the smallest determinant counts. Documents far from their group's
 centre, by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ CORE_SPREAD = 2.109
 #: Squared distance beyond which a document is an outlier.
 MAX_DISTANCE = 35.0
 STEPS = 3
+#: Quantiles, the same in all dimensions, at which the search for a group's closest half starts.
+STARTS = [0.5, 0.25, 0.75]
 GROUP = ["lang", "source"]
 
 #: Name: (expression, least standard deviation to tell from none).
@@ -86,12 +91,12 @@ def _factor_table(groups: DataFrame) -> DataFrame:
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             low = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l{j}{j}")
             groups = groups.withColumn(f"l{i}{j}", low)
-    return groups.select(*GROUP, *[f"m{i}" for i in range(len(names))],
+    return groups.select(*GROUP, "start", *[f"m{i}" for i in range(len(names))],
                          *[f"l{i}{j}" for i in range(len(names)) for j in range(i + 1)])
 
 
 def _distances(vectors: DataFrame, groups: DataFrame) -> DataFrame:
-    """``vectors`` with ``distance``: the squared Mahalanobis distance to their group's centre."""
+    """``vectors`` with ``start`` and ``distance``: the squared Mahalanobis distance to each of their group's centres."""
     g = groups.select(*[F.col(c).alias(f"g_{c}") if c in GROUP else F.col(c) for c in groups.columns])
     joined = vectors.join(g, [vectors[c].eqNullSafe(g[f"g_{c}"]) for c in GROUP])
     for i, name in enumerate(FEATURES):
@@ -100,28 +105,34 @@ def _distances(vectors: DataFrame, groups: DataFrame) -> DataFrame:
             rest = rest - F.col(f"l{i}{k}") * F.col(f"z{k}")
         joined = joined.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
     total = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(len(FEATURES))), F.lit(0.0))
-    return joined.select(*[vectors[c] for c in vectors.columns], total.alias("distance"))
+    return joined.select(*[vectors[c] for c in vectors.columns], "start", total.alias("distance"))
+
 
+def robust_estimates(scratch: Scratch, vectors: DataFrame) -> DataFrame:
+    """Centre (m0..) and Cholesky factor (l00..) per group, from its closest half.
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre (m0..) and Cholesky factor (l00..) per group, from its closest half."""
+    Each step's estimates, a few rows per group, are written before the next
+    step uses them, so the work grows evenly with the steps.
+    """
     names = list(FEATURES)
     floors = [floor for _, floor in FEATURES.values()]
-    start = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(names)])
-    for i in range(len(names)):
-        for j in range(i + 1):
-            start = start.withColumn(f"l{i}{j}", F.lit(floors[i] if i == j else 0.0))
-    estimates = start
+    places = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(c, STARTS, 1000).alias(f"q{i}") for i, c in enumerate(names)])
+    estimates = places.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1)))).select(
+        *GROUP, "start", *[F.get(f"q{i}", "start").alias(f"m{i}") for i in range(len(names))],
+        *[F.lit(floors[i] if i == j else 0.0).alias(f"l{i}{j}") for i in range(len(names)) for j in range(i + 1)])
     for _ in range(STEPS):
-        placed = _distances(vectors, estimates)
-        limits = placed.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        limits = limits.select(*[F.col(c).alias(f"q_{c}") for c in GROUP], "limit")
-        core = placed.join(limits, [placed[c].eqNullSafe(limits[f"q_{c}"]) for c in GROUP]).where("distance <= limit")
-        moments = core.groupBy(*GROUP).agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)], *[
+        placed = _distances(vectors, scratch.keep(estimates))
+        limits = placed.groupBy(*GROUP, "start").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        limits = scratch.keep(limits.select(*[F.col(c).alias(f"q_{c}") for c in [*GROUP, "start"]], "limit"))
+        core = placed.join(limits, [placed[c].eqNullSafe(limits[f"q_{c}"]) for c in [*GROUP, "start"]]).where("distance <= limit")
+        moments = core.groupBy(*GROUP, "start").agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)], *[
             (F.covar_pop(names[i], names[j]) * CORE_SPREAD + (floors[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
             for i in range(len(names)) for j in range(i + 1)])
         estimates = _factor_table(moments)
-    return estimates
+    # The determinant is the square of the diagonal's product; of equal ones the first start counts.
+    size = F.struct(reduce(lambda a, b: a * b, [F.col(f"l{i}{i}") for i in range(len(names))]), F.col("start"))
+    best = estimates.groupBy(*GROUP).agg(F.min_by(F.struct(*[c for c in estimates.columns if c not in GROUP]), size).alias("best"))
+    return scratch.keep(best.select(*GROUP, "best.*"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -140,7 +151,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame) -> DataFrame:
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     counted = scratch.keep(counted.withColumn("base_failed", failed))
     vectors = counted.where("NOT base_failed").select("*", *[F.expr(e).alias(c) for c, (e, _) in FEATURES.items()])
-    judged = _distances(vectors, robust_estimates(vectors))
+    judged = _distances(vectors, robust_estimates(scratch, vectors))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return scratch.finish(judged.select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept")).unionByName(
         counted.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))))

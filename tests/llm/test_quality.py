@@ -1,10 +1,13 @@
 """Quality rules and the line classifier on small made-up texts."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from roadwatch.llm import quality_rules as quality_rules_module
+from roadwatch.llm.common import Scratch
 from roadwatch.llm.quality_crf import LineModel, good_shares, keep_predicted_good, line_evidence, quality_scores
 from roadwatch.llm.quality_rules import keep_good, quality_rules
 
@@ -39,6 +42,48 @@ def test_rules_reject_junk_that_is_a_large_part_of_a_group(spark, corpus):
     assert sorted(r.doc_id for r in keep_good(spark, corpus(rows)).collect()) == [*range(120)]
 
 
+def test_estimates_rest_on_the_half_with_the_smallest_determinant(spark, corpus):
+    # Half as many wide-spread texts again lie around the median, the tight majority to one side.
+    rng = np.random.default_rng(4)
+    tight = rng.normal(0, 0.3, (220, 4))
+    loose = rng.normal(0, 9, (180, 4)) + 6
+    rows = [("en", "web", *map(float, v)) for v in np.concatenate((tight, loose))]
+    vectors = spark.createDataFrame(rows, ["lang", "source", *quality_rules_module.FEATURES])
+    scratch = Scratch(spark)
+    (best,) = quality_rules_module.robust_estimates(scratch, vectors).collect()
+
+    def determinant(core):
+        return np.linalg.det(np.cov(core.T, bias=True) * quality_rules_module.CORE_SPREAD + np.diag([f ** 2 for _, f in quality_rules_module.FEATURES.values()]))
+
+    points = np.array([r[2:] for r in rows])
+    found = np.prod([best[f"l{i}{i}"] for i in range(4)]) ** 2
+    tries = []
+    for start in rng.permutation(400)[:60]:  # plain concentration from many single points
+        centre, spread = points[start], np.eye(4)
+        for _ in range(20):
+            core = points[np.argsort(np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(spread), points - centre))[:200]]
+            centre, spread = core.mean(0), np.cov(core.T, bias=True) + 1e-6 * np.eye(4)
+        tries.append(determinant(core))
+    assert found < 2 * min(tries)
+    assert all(abs(best[f"m{i}"]) < 0.2 for i in range(4))
+    scratch.close()
+
+
+def test_rule_counts_equal_plain_python(spark, corpus):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(["a", "b", "c#", "é", "|", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b"], k=rng.choice([0, 5, 60, 300]))) for _ in range(150)]
+    got = {r.doc_id: r for r in quality_rules(spark, corpus(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        repeated = {k + n for k, w in enumerate(windows) if windows.count(w) > 1 for n in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        r = got[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed)
+
+
 def test_rules_take_null_groups_and_empty_tables(spark, corpus):
     assert all(r.kept for r in quality_rules(spark, corpus([(i, prose(i)) for i in range(20)], None, None)).collect())
     assert quality_rules(spark, corpus([])).count() == 0
