@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadwatch.llm.common import Scratch, let
-from roadwatch.llm.license_texts import FULL_TEXTS, HEADERS, NOTICES
+from roadwatch.llm.license_texts import HEADERS, NOTICES, SHORT_TEXTS, long_texts, parts
 
 #: Bands of one MinHash value each. A window that holds 80 % of a template's pairs, and else only pairs of other
 #: templates, has a similarity of 0.19 at least: 1 - 0.81 ** 40 finds it in 99.98 % of cases.
@@ -33,7 +33,8 @@ class LicenseTemplate:
     text: str
 
 
-TEMPLATES = [LicenseTemplate(name, text) for name, text in [*NOTICES, *HEADERS, *FULL_TEXTS]]
+TEMPLATES = [LicenseTemplate(name, text) for name, text in [*NOTICES, *HEADERS, *SHORT_TEXTS]]
+TEMPLATES += [LicenseTemplate(name, part) for name, text in long_texts() for part in parts(text)]
 TEMPLATES += [LicenseTemplate(name, f"SPDX-License-Identifier: {name}") for name in sorted({t.name for t in TEMPLATES} - {"proprietary"})]
 
 
@@ -61,13 +62,14 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, templates: list[LicenseT
     ``licenses`` lists (name, share, start), start being the word where the
     window with the largest share begins, by name. Upper and lower case and
     punctuation do not matter. A licence may have several templates. Where others
-    explain most of the words that a template matches, and more words in all, as
+    explain most of the words that its templates match, and more words in all, as
     for versions of one licence, it is not listed. Null and empty texts have none;
     repeated rows stay.
     """
     scratch = Scratch(spark)
     table = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("template_id"), F.lit(t.name).alias("name"), _words(F.lit(t.text)).alias("words")) for k, t in enumerate(templates)])))
+        F.struct(F.lit(k).alias("template_id"), F.lit(t.name).alias("name"), F.lit(t.text).alias("text")) for k, t in enumerate(templates)])))
+    table = table.withColumn("words", _words(F.col("text")))
     # Windows are two steps long and overlap by half, so each match lies whole in one. A step is the template's length, rounded up to a power of two.
     step = F.expr("shiftleft(1, length(bin(size(words) - 1)))")
     table = table.select("template_id", "name", step.alias("step"), F.array_distinct(_pairs(F.col("words"))).alias("template"))
@@ -95,12 +97,14 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, templates: list[LicenseT
                .select("row", "step", "window", "template_id", "name", "score", F.filter(
                    "places", lambda p: F.array_contains("template", p["pair"]))["at"].alias("at"))
                .dropDuplicates(["row", "window", "template_id"]))
-    # Each word goes to the match that explains most; a match stays unless others take more than half of its words.
-    words = matches.withColumn("at", F.explode("at")).withColumn("best", F.max("score").over(Window.partitionBy("row", "at")))
-    own = F.avg((F.col("score") == F.col("best")).cast("int"))
+    # Each word goes to the licence that explains most; one stays unless others take more than half of its words.
     start = F.greatest(F.col("window") * F.col("step"), F.lit(0))
-    listed = (words.groupBy("row", "window", "template_id", "name", "step", "score").agg(own.alias("own")).where("own >= 0.5")
-              .groupBy("row", "name").agg(F.max(F.struct("score.share", (-start).alias("before"))).alias("m"))
+    named = (matches.groupBy("row", "name").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"),
+                                                F.max(F.struct("score.share", (-start).alias("before"))).alias("m"))
+             .withColumn("score", F.struct(F.size("at").alias("n"), "m.share")))
+    words = named.withColumn("at", F.explode("at")).withColumn("best", F.max("score").over(Window.partitionBy("row", "at")))
+    own = F.avg((F.col("score") == F.col("best")).cast("int"))
+    listed = (words.groupBy("row", "name", "m").agg(own.alias("own")).where("own >= 0.5")
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "name", F.col("m.share").alias("share"), (-F.col("m.before")).alias("start")))).alias("licenses")))
     none = F.array().cast("array<struct<name:string,share:double,start:bigint>>")

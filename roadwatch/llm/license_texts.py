@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 #: One-line notices.
 NOTICES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -44,15 +46,8 @@ HEADERS = [
      "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
      "this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 ]
-#: The licences themselves: short ones whole, long ones by their opening words.
-FULL_TEXTS = [
-    ("apache-2.0",
-     "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND "
-     'DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
-     'Sections 1 through 9 of this document. "Licensor" shall mean the copyright owner or entity authorized by the copyright owner that '
-     'is granting the License. "Legal Entity" shall mean the union of the acting entity and all other entities that control, are '
-     'controlled by, or are under common control with that entity. For the purposes of this definition, "control" means (i) the power, '
-     "direct or indirect, to cause the direction or management of such entity, whether by contract"),
+#: Short licences, whole. Long ones lie in ``licenses``, a file each.
+SHORT_TEXTS = [
     ("bsd-2-clause",
      "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
      "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -77,20 +72,6 @@ FULL_TEXTS = [
      "USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
      "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
      "POSSIBILITY OF SUCH DAMAGE."),
-    ("gpl-2.0",
-     "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc., 51 Franklin Street, Fifth "
-     "Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim copies of this license document, but "
-     "changing it is not allowed. Preamble The licenses for most software are designed to take away your freedom to share and change it. "
-     "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure "
-     "the software is free for all its users. This General Public License applies to most of the Free Software Foundation's software and "
-     "to any other program whose"),
-    ("gpl-3.0",
-     "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> Everyone "
-     "is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed. Preamble The GNU "
-     "General Public License is a free, copyleft license for software and other kinds of works. The licenses for most software and other "
-     "practical works are designed to take away your freedom to share and change the works. By contrast, the GNU General Public License "
-     "is intended to guarantee your freedom to share and change all versions of a program--to make sure it remains free software for all "
-     "its users. We, the"),
     ("isc",
      "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
      'that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR '
@@ -98,20 +79,6 @@ FULL_TEXTS = [
      "SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM "
      "LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
      "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
-    ("lgpl-2.1",
-     "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc. 51 Franklin "
-     "Street, Fifth Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim copies of this license "
-     "document, but changing it is not allowed. [This is the first released version of the Lesser GPL. It also counts as the successor "
-     "of the GNU Library Public License, version 2, hence the version number 2.1.] Preamble The licenses for most software are designed "
-     "to take away your freedom to share and change it. By contrast, the GNU General Public Licenses are intended to guarantee your "
-     "freedom to share and change free"),
-    ("lgpl-3.0",
-     "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> "
-     "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed. This "
-     "version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public "
-     'License, supplemented by the additional permissions listed below. 0. Additional Definitions. As used herein, "this License" refers '
-     'to version 3 of the GNU Lesser General Public License, and the "GNU GPL" refers to version 3 of the GNU General Public License. '
-     '"The Library" refers to a covered work governed by this'),
     ("mit",
      "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
      '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, '
@@ -121,12 +88,18 @@ FULL_TEXTS = [
      "IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN "
      "NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
      "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
-    ("mpl-2.0",
-     'Mozilla Public License Version 2.0 ================================== 1. Definitions -------------- 1.1. "Contributor" means each '
-     'individual or legal entity that creates, contributes to the creation of, or owns Covered Software. 1.2. "Contributor Version" '
-     "means the combination of the Contributions of others (if any) used by a Contributor and that particular Contributor's "
-     'Contribution. 1.3. "Contribution" means Covered Software of a particular Contributor. 1.4. "Covered Software" means Source Code '
-     "Form to which the initial Contributor has attached the notice in Exhibit A, the Executable Form of such Source Code Form, and "
-     'Modifications of such Source Code Form, in each case including portions thereof. 1.5. "Incompatible With Secondary Licenses" means '
-     "(a) that the initial Contributor"),
 ]
+#: Words in the parts that long licences are cut into, and from one part's start to the next.
+PART_WORDS, PART_STEP = 100, 50
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The long licences as published, whole."""
+    folder = resources.files("roadwatch.llm").joinpath("licenses")
+    return [(file.name.removesuffix(".txt"), file.read_text()) for file in sorted(folder.iterdir(), key=lambda f: f.name)]
+
+
+def parts(text: str) -> list[str]:
+    """A text in overlapping parts, so that a longer passage from anywhere holds one of them whole."""
+    words = text.split()
+    return [" ".join(words[max(0, end - PART_WORDS):end]) for end in range(PART_WORDS, len(words) + PART_STEP, PART_STEP)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.chat_windows import format_windows, read_back
 from roadwatch.llm.fingerprint import compare_stored, compare_versions, differences
 from roadwatch.llm.license_scan import scan_licenses
-from roadwatch.llm.license_texts import FULL_TEXTS, HEADERS
+from roadwatch.llm.license_texts import HEADERS, SHORT_TEXTS, long_texts
 from roadwatch.llm.secret_scan import MASK, mask_secrets, secret_findings
 from roadwatch.llm.url_filter import UrlRule, judge_urls
 
@@ -87,13 +87,23 @@ def test_licenses(spark, corpus):
 
 
 def test_full_licence_texts_headers_and_tags(spark, corpus):
-    texts = [*FULL_TEXTS, *HEADERS, ("mit", "# SPDX-License-Identifier: MIT"), ("gpl-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later")]
+    texts = [*SHORT_TEXTS, *long_texts(), *HEADERS, ("mit", "# SPDX-License-Identifier: MIT"), ("gpl-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later")]
     rows = [(i, "some words before it " * 9 + text + " and some after" * 9) for i, (_, text) in enumerate(texts)]
     rows.append((-1, "All rights reserved. This program is licensed under the GNU General Public License, version 3."))
     got = {r.doc_id: [x.name for x in r.licenses] for r in scan_licenses(spark, corpus(rows)).collect()}
     assert got == {i: [name] for i, (name, _) in enumerate(texts)} | {-1: ["gpl-3.0", "proprietary"]}
 
 
+def test_long_licences_are_known_from_any_long_passage(spark, corpus):
+    passages = [(name, " ".join(text.split()[at:at + 250])) for name, text in long_texts() for at in (0, len(text.split()) // 2, len(text.split()) - 250)]
+    got = {r.doc_id: [x.name for x in r.licenses] for r in scan_licenses(spark, corpus([(i, text) for i, (_, text) in enumerate(passages)])).collect()}
+    assert all(name in got[i] for i, (name, _) in enumerate(passages))
+    # Only licences that share the passage's wording may be listed beside it.
+    family = {"gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0"}
+    assert all(got[i] == [name] or {name, *got[i]} <= family for i, (name, _) in enumerate(passages))
+    assert scan_licenses(spark, corpus([])).count() == 0
+
+
 def test_url_rules(spark):
     rows = [(1, "http://a.EXAMPLE.net/en/x?q"), (2, "https://example.net/english"), (3, "http://example.com/de/"), (4, "x://org/fr/#a"), (5, None), (6, "no-scheme.net/"),
             (7, "http://net"), (8, "http://b.free-bets.example.com/"), (9, "http://notexample.com/de/"), (9, "http://notexample.com/de/"), (10, "http://q.com/track/pixel.gif")]
