@@ -28,7 +28,7 @@ from roadwatch.llm.common import Scratch
 #: Words in the longest phrase.
 DEPTH = 3
 #: Suffixes that a task sorts at once, and that a partition receives on average at most.
-SUFFIXES = 1 << 22
+SUFFIXES = 1 << 21
 #: Two leading words that both occur more often than this are spread over partitions by the third.
 HOT = 1 << 20
 #: Ranges of fewer pointers than this are sorted in one go.
