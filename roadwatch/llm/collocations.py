@@ -202,7 +202,19 @@ def count_phrases(docs: DataFrame, words: DataFrame, n_words: int, least: int, s
     return routed.mapInArrow(phrases, _SUFFIXES).drop("spread")
 
 
-def best_collocations(phrases: DataFrame, words: DataFrame, totals: DataFrame, best: int) -> DataFrame:
+def _promising(scored: DataFrame, best: int) -> DataFrame:
+    """``scored`` (lang, score, ..) without most of the rows that are surely not among a language's ``best``.
+
+    Approximate quantiles are merged from all tasks, so no task ranks all phrases of a language.
+    """
+    tails = [0.1, 0.01, 0.001, 0.0001]
+    error = 1e-5
+    limits = scored.groupBy("lang").agg(F.count("*").alias("rows"), F.percentile_approx("score", [1 - tail for tail in tails], int(1 / error)).alias("at"))
+    sure = F.greatest(F.lit(-1), *[F.when(F.col("rows") * (tail - error) > best + 1, F.get("at", F.lit(i))) for i, tail in enumerate(tails)])
+    return scored.join(limits.select("lang", sure.alias("sure")), "lang").where("score >= sure").drop("sure")
+
+
+def best_collocations(scratch: Scratch, phrases: DataFrame, words: DataFrame, totals: DataFrame, best: int) -> DataFrame:
     """Score counted phrases against their parts, leave out those that mostly stand in longer ones, and rank the rest."""
     single = words.select("key", "n")
 
@@ -229,8 +241,8 @@ def best_collocations(phrases: DataFrame, words: DataFrame, totals: DataFrame, b
 
     # Words are looked up for the best phrases only, with all that tie with the last of them.
     rank = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    top = (scored.join(words.select(F.col("key").alias("k1"), "lang", F.col("word").alias("w1")), "k1")
-           .withColumn("rank", F.rank().over(rank)).where(F.col("rank") <= best)
+    scored = scratch.keep(scored.join(words.select(F.col("key").alias("k1"), "lang", F.col("word").alias("w1")), "k1"))
+    top = (_promising(scored, best).withColumn("rank", F.rank().over(rank)).where(F.col("rank") <= best)
            .join(words.select(F.col("key").alias("k2"), F.col("word").alias("w2")), "k2")
            .join(words.select(F.col("key").alias("k3"), F.col("word").alias("w3")), "k3", "left")
            .withColumn("phrase", F.concat_ws(" ", "w1", "w2", "w3")))
@@ -260,4 +272,4 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 10, best: in
     n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = scratch.keep(words.where(F.col("n") >= least))
     phrases = scratch.keep(count_phrases(texts, frequent, n_words, least, seed))
-    return scratch.finish(best_collocations(phrases, frequent, totals, best))
+    return scratch.finish(best_collocations(scratch, phrases, frequent, totals, best))

@@ -94,5 +94,14 @@ def test_two_words_with_one_key_get_new_ones(spark, monkeypatch):
     assert seeds == [0, 1]
 
 
+def test_no_best_row_is_left_out_early(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 'fr', 'en') lang", "pmod(xxhash64(id), 5000) score")
+    kept = module._promising(rows, 20)
+    for lang in ("en", "fr"):
+        own = sorted((r.score for r in rows.where(f"lang = '{lang}'").collect()), reverse=True)
+        left = sorted((r.score for r in kept.where(f"lang = '{lang}'").collect()), reverse=True)
+        assert left[:20] == own[:20] and len(left) < len(own) / 5
+
+
 def test_empty_table(spark):
     assert collocations(spark, spark.createDataFrame([], "lang string, text string")).count() == 0
