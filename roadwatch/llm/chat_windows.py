@@ -1,7 +1,8 @@
 """Format conversations into training windows of bounded length.
 
 Running sums of turn lengths cut each conversation into spans that begin and end
-with a turn. A window holds the system turn, a limited number of earlier turns
+with a turn, each as long as fits. Lengths are counted in bytes: no tokenizer
+gives more tokens than bytes, so no language overruns a window. A window holds the system turn, a limited number of earlier turns
 for context, and the span's own turns. Only the span's own assistant turns are
 under the loss mask, so that each is learnt once.
 """
@@ -14,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Tokens of new turns and of repeated turns in a window; the system turn comes on top.
-SPAN_TOKENS = 1_536
-HISTORY_TOKENS = 512
-_MARK_TOKENS = 4
+#: Most tokens of new turns and of repeated turns in a window; the system turn comes on top.
+SPAN_TOKENS = 6_144
+HISTORY_TOKENS = 2_048
 _END = "<|end|>\n"
 #: Text that could pass for a control string, and what stands for it. The first comes first when escaping.
 _ESCAPES = [("&", "&amp;"), ("<", "&lt;"), ("[", "&#91;"), ("\n", "&#10;")]
@@ -33,28 +33,41 @@ def unescape(text: Column) -> Column:
     return reduce(lambda t, e: F.replace(t, F.lit(e[1]), F.lit(e[0])), reversed(_ESCAPES), text)
 
 
+def _head(role: Column) -> Column:
+    return F.concat(F.lit("<|"), escape(role, newlines=True), F.lit("|>\n"))
+
+
 def format_windows(conversations: DataFrame, span_tokens: int = SPAN_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """(conv_id, window, text, n_repeated, loss) from rows (conv_id, turn, role, text).
 
     A turn reads ``<|role|>``, a line break, its text and ``<|end|>``. The first
     ``n_repeated`` turns of a window were in an earlier one. ``loss`` lists the
-    (start, end) code points of the span's own assistant texts. Tokens are
-    reckoned as a quarter of the characters plus the marks; a turn longer than
-    a span gets a window of its own. Turns are ordered by turn, role and text,
+    (start, end) code points of the span's own assistant texts. Every turn counts
+    with all its bytes, marks included; only a turn longer than a span overruns
+    it, in a window of its own. Turns are ordered by turn, role and text,
     nulls first, so repeated rows stay as turns. Null roles and texts count as
     empty. Rows without a conv_id are one conversation.
     """
     turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turns = (conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-             .withColumn("cost", F.ceil(F.length("text") / 4) + _MARK_TOKENS)
+             .withColumn("cost", F.octet_length(F.concat(_head(F.col("role")), escape(F.col("text")), F.lit(_END))).cast("long"))
              .withColumn("start", F.sum("cost").over(so_far) - F.col("cost"))
              .withColumn("system", F.first(F.when(F.col("role") == "system", F.struct("start", "role", "text"))).over(so_far)))
-    # A turn inside a stretch of span_tokens shares its span; one across two stretches has its own.
-    first, last = F.floor(F.col("start") / span_tokens), F.floor((F.col("start") + F.col("cost") - 1) / span_tokens)
-    turns = turns.withColumn("window", 2 * first + (last > first).cast("long"))
+
+    def cut(state: Column, t: Column) -> Column:
+        full = t["start"] + t["cost"] - state["from"] > span_tokens
+        return F.when(full & (t["start"] > state["from"]), F.struct(
+            t["start"].alias("from"), F.concat(state["cuts"], F.array(t["start"])).alias("cuts"))).otherwise(state)
+
+    # Only lengths are gathered per conversation, to find the turns that open a span.
+    first = F.struct(F.lit(0).cast("long").alias("from"), F.array().cast("array<bigint>").alias("cuts"))
+    cuts = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("start", "cost"))).alias("turns")).select(
+        F.col("conv_id").alias("cut_conv"), F.explode(F.aggregate("turns", first, cut)["cuts"]).alias("cut"))
     place = Window.partitionBy("conv_id").orderBy("start")
-    opens = F.coalesce(F.lag("window").over(place) != F.col("window"), F.lit(False))
+    turns = (turns.join(cuts, F.col("conv_id").eqNullSafe(F.col("cut_conv")) & (F.col("start") == F.col("cut")), "left")
+             .withColumn("window", F.count("cut").over(place)))
+    opens = F.col("cut").isNotNull()
     earlier = F.collect_list(F.struct("start", "role", "text")).over(place.rangeBetween(-history_tokens, -1))
     windows = turns.withColumn("history", F.when(opens, earlier)).groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(F.struct("start", "role", "text"))).alias("own"),
@@ -65,7 +78,7 @@ def format_windows(conversations: DataFrame, span_tokens: int = SPAN_TOKENS, his
     windows = windows.select("conv_id", "window", "own", F.concat(system, history).alias("repeated"))
 
     def add(state: Column, t: Column) -> Column:
-        head = F.concat(F.lit("<|"), escape(t["role"], newlines=True), F.lit("|>\n"))
+        head = _head(t["role"])
         body = escape(t["text"])
         begin = state["at"] + F.length(head)
         end = begin + F.length(body)

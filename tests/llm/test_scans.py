@@ -177,12 +177,30 @@ def test_fingerprint_likeness(spark):
     assert got[1].text_fingerprint == got[2].text_fingerprint == got[1].other_fingerprint != got[2].other_fingerprint
 
 
+def test_chat_windows_are_full_and_never_too_long(spark):
+    # Made-up turns in scripts where a character may take several tokens.
+    rng = random.Random(5)
+    rows = [(c, i, ("user", "assistant")[i % 2], rng.choice(["日", "é", "a", "<"]) * rng.randint(0, 60)) for c in range(4) for i in range(60)]
+    rows.append((9, 0, "user", "日" * 500))
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 400, 100)
+    sizes = {}
+    for r in windows.collect():
+        turns = [len(part.encode()) + len("<|end|>\n") for part in r.text.split("<|end|>\n")[:-1]]
+        sizes[r.conv_id, r.window] = turns[r.n_repeated:]
+        assert sum(turns[:r.n_repeated]) <= 100 and (sum(turns[r.n_repeated:]) <= 400 or len(turns) == r.n_repeated + 1)
+    for (conv, window), turns in sizes.items():
+        if (conv, window + 1) in sizes:  # the next turn would not have fitted
+            assert sum(turns) + sizes[conv, window + 1][0] > 400
+    assert sum(map(len, sizes.values())) == len(rows)
+    assert format_windows(windows.sparkSession.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_chat_windows_read_back(spark):
     def sha(text):
         return hashlib.sha256(text.encode()).hexdigest()
     turns = [("system", "be &amp; brief")] + [(("user", "assistant")[i % 2], f"<|end|>\n{i} [INST] " + "é" * (i * 13 % 90)) for i in range(40)]
     rows = [(1, i, role, text) for i, (role, text) in enumerate(turns)] + [(2, 0, None, None), (2, 0, "assistant", ""), (3, None, "a\nb", "x"), (3, 5, "assistant", "y" * 900)]
-    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 100, 40)
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 400, 320)
     assert windows.where("conv_id = 1 AND window > 0 AND NOT startswith(text, '<|system|>')").count() == 0
     assert windows.where("conv_id = 1 AND n_repeated > 1").count() > 5
     got = {r.conv_id: r for r in read_back(windows).collect()}
