@@ -15,8 +15,12 @@ text and meeting, never one row per pair. First only a bitmap of each set
 arrives there. It has a bit for the parity of each slice of the hash range, and
 two bitmaps can't differ in more bits than the sets differ in shingles, so most
 chance meetings end here without missing a link. The texts that remain are
-compared exactly, by scanning the inverted lists of their whole sets. A very
-large meeting is cut into parts that meet two by two.
+compared exactly, by scanning the inverted lists of their whole sets.
+
+A very large meeting is a family of near copies. There each text is first
+compared with the one of the smallest id. Those that link with it are in one
+group and need no comparison with each other, so only the others, cut into parts,
+meet everyone. A family of copies therefore costs as much as it has texts.
 """
 
 from __future__ import annotations
@@ -235,10 +239,48 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
 
 
+def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (meeting, doc_id) of texts that link with the one that their meeting is named after."""
+    for rows, sets in _meetings(batches, "text", shingle_sets):
+        ids, meeting = rows["doc_id"].to_numpy(), rows["meeting"][0].as_py()
+        firsts = [sets[i] for i in np.flatnonzero(ids == meeting)]
+        near = np.zeros(len(ids), bool)
+        for first in firsts:
+            shared = np.array([len(np.intersect1d(first, own, assume_unique=True)) for own in sets])
+            near |= 100 * shared >= 80 * (np.array([len(own) for own in sets]) + len(first) - shared)
+        found = np.unique(ids[near & (ids != meeting)])
+        yield pa.record_batch({"meeting": np.full(len(found), meeting, np.int64), "doc_id": found})
+
+
+def _near_first(docs: DataFrame, meetings: DataFrame, large: DataFrame) -> DataFrame:
+    """(meeting, doc_id) of all texts in ``large`` meetings that link with the first text there."""
+    part = F.expr("pmod(xxhash64(doc_id), parts)")
+    cells = meetings.join(large, "meeting").select("meeting", "doc_id", F.explode(
+        F.when(F.col("doc_id") == F.col("meeting"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(part))).alias("cell"))
+    return _by_cell(docs.join(cells, "doc_id").select("meeting", "cell", "doc_id", "text")).mapInArrow(_to_first, "meeting long, doc_id long").distinct()
+
+
 def _by_cell(rows: DataFrame) -> DataFrame:
     return rows.repartition("meeting", "cell").sortWithinPartitions("meeting", "cell")
 
 
+def _cells(meetings: DataFrame, grouped: DataFrame, large: DataFrame) -> DataFrame:
+    """(doc_id, meeting, cell): which texts are compared with each other.
+
+    Small meetings have one cell. In ``large`` ones the texts in ``grouped`` are
+    known to be one group; every pair of parts with other texts has a cell.
+    """
+    known = grouped.withColumn("known", F.lit(True))
+    members = meetings.join(known, ["meeting", "doc_id"], "left")
+    parts = members.join(large.select("meeting"), "meeting", "left_semi").groupBy("meeting").agg(
+        F.ceil(F.count(F.when(F.col("known").isNull(), 1)) / PART_TEXTS).alias("open"), F.ceil(F.count("known") / PART_TEXTS).alias("closed"))
+    placed = (members.join(parts, "meeting", "left").withColumn("open", F.coalesce("open", F.lit(1))).withColumn("closed", F.coalesce("closed", F.lit(0)))
+              .withColumn("part", F.expr("if(known, open + pmod(xxhash64(doc_id), greatest(closed, 1)), pmod(xxhash64(doc_id), greatest(open, 1)))")))
+    meets = F.expr("if(known, open, open + closed)")
+    return placed.where(meets > 0).select("doc_id", "meeting", F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), meets - 1), lambda p: F.least(p, "part") * (F.col("open") + F.col("closed")) + F.greatest(p, "part"))).alias("cell"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -262,19 +304,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     meetings = (lists.withColumn("meeting", F.min("doc_id").over(Window.partitionBy("key")))
                 .where("meeting <> doc_id").select("meeting", "doc_id").distinct())
     meetings = scratch.keep(meetings.unionByName(meetings.select("meeting", F.col("meeting").alias("doc_id")).distinct()))
-    # A meeting of more than PART_TEXTS is cut into parts; each pair of parts is a cell of its own.
-    parts = meetings.groupBy("meeting").count().where(F.col("count") > PART_TEXTS).select(
-        "meeting", F.ceil(F.col("count") / PART_TEXTS).cast("int").alias("parts"))
-    cells = (meetings.join(parts, "meeting", "left").withColumn("part", F.expr("pmod(xxhash64(doc_id), coalesce(parts, 1))"))
-             .withColumn("cell", F.explode(F.expr(
-                 "transform(sequence(0, coalesce(parts, 1) - 1), p -> least(p, part) * coalesce(parts, 1) + greatest(p, part))")))
-             .select("doc_id", "meeting", "cell"))
+    large = scratch.keep(meetings.groupBy("meeting").count().where(F.col("count") > PART_TEXTS).select(
+        "meeting", F.ceil(F.col("count") / PART_TEXTS).alias("parts")))
+    near = spark.createDataFrame([], "meeting long, doc_id long")
+    if not large.isEmpty():
+        near = scratch.keep(_near_first(docs.where("doc_id IS NOT NULL"), meetings, large))
+    cells = _cells(meetings, near.unionByName(large.select("meeting", F.col("meeting").alias("doc_id"))), large)
     sizes = classes.select("first.doc_id", "n_shingles", "first.bits")
     screened = scratch.keep(_by_cell(cells.join(sizes, "doc_id").select("meeting", "cell", "doc_id", "n_shingles", "bits"))
                             .mapInArrow(_screen, "meeting long, cell long, doc_id long"))
     texts = docs.where("doc_id IS NOT NULL").join(screened, "doc_id").select("meeting", "cell", "doc_id", "text")
     links = _by_cell(texts).mapInArrow(_compare, "a long, b long")
-    groups = connected_components(spark, links)
+    groups = connected_components(spark, links.unionByName(near.select(F.col("doc_id").alias("a"), F.col("meeting").alias("b"))))
     named = classes.select(*same_set, F.col("first.doc_id").alias("id")).join(groups, "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component_id"))
     out = sets.drop("keys", "bits").join(named, same_set, "left").select(

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from roadwatch.llm.similarity_join import keep_first_of_groups, linked_groups, near_duplicates
+from roadwatch.llm.similarity_join import _cells, keep_first_of_groups, linked_groups, near_duplicates
 
 
 def brute_groups(rows):
@@ -47,6 +47,24 @@ def test_large_meetings_are_cut(spark, corpus, monkeypatch):
     assert got == brute_groups(rows)
 
 
+def test_cells_of_a_family_grow_with_its_texts(spark, monkeypatch):
+    monkeypatch.setattr("roadwatch.llm.similarity_join.PART_TEXTS", 50)
+
+    def cells(n, apart):
+        meetings = spark.range(n).selectExpr("0L meeting", "id doc_id")
+        grouped = meetings.where(f"doc_id = 0 OR doc_id >= {apart}")
+        return _cells(meetings, grouped, spark.createDataFrame([(0, n // 50)], "meeting long, parts long")).collect()
+
+    assert cells(2000, 1) == []  # all link with the first text
+    assert len(cells(8000, 41)) < 4.5 * len(cells(2000, 41))
+    # Every text outside the group meets all others.
+    found = {}
+    for r in cells(400, 70):
+        found.setdefault(r.cell, set()).add(r.doc_id)
+    for i in range(1, 70):
+        assert set().union(*(own for own in found.values() if i in own)) == set(range(400))
+
+
 def test_groups_join_through_a_middle_text():
     sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 20, 10)]
     assert sorted(linked_groups(np.array([5, 9, 7]), sets)) == [(7, 5), (9, 5)]
