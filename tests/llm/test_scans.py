@@ -115,6 +115,27 @@ def test_url_rules(spark):
                    (9, "notexample.com", None, "allow"), (9, "notexample.com", None, "allow"), (10, "q.com", None, "block")]
 
 
+def test_site_rules_equal_plain_python(spark):
+    site = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    rng = random.Random(7)
+    urls = [None, "", "://", "http://", "net/", "a://b://net/"] + ["".join(rng.choices(
+        ["http://", "://", "example.", "Example.", "x.", "net", "NET", "com", "org", "/", "/en/", "/de/", "/fr/", "?", "#", "é", "."], k=rng.randint(1, 7))) for _ in range(3000)]
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate(urls)], "page_id long, url string")
+    for r in judge_urls(pages, pattern_rules=[]).collect():
+        host = path = ""
+        if "://" in (urls[r.page_id] or ""):
+            rest = urls[r.page_id].split("://", 1)[1]
+            host = re.match("[^/?#]*", rest)[0]
+            path = re.match("[^?#]*", rest[len(host):])[0]
+            host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
+        fitting = [rule for rule in site for name, start in [rule.split("/", 1)]
+                   if (host == name or host.endswith("." + name)) and path.startswith("/" + start)]
+        rule = max(fitting, key=len, default=None)
+        assert (r.host, r.path, r.rule) == (host, path, rule), urls[r.page_id]
+        assert r.verdict == site.get(rule, "allow")
+    assert judge_urls(pages.limit(0)).count() == 0
+
+
 def test_unwanted_sites_are_known_by_their_words(spark):
     blocked = ["http://royal-casino.io", "https://www.BestBets.bets.uk/a", "http://mycasino777.com/", "http://cheap-pills.example.com/x", "https://free.porn/", "http://ads.site.com/",
                "http://site.com/img/Pixel.gif?u=1", "http://site.com/AdServer/1", "http://stats.doubleclick.net", "http://m.adult-x.example.com/", "http://spam-farm.example.com/"]
