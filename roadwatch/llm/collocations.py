@@ -211,7 +211,8 @@ def _promising(scored: DataFrame, best: int) -> DataFrame:
     error = 1e-5
     limits = scored.groupBy("lang").agg(F.count("*").alias("rows"), F.percentile_approx("score", [1 - tail for tail in tails], int(1 / error)).alias("at"))
     sure = F.greatest(F.lit(-1), *[F.when(F.col("rows") * (tail - error) > best + 1, F.get("at", F.lit(i))) for i, tail in enumerate(tails)])
-    return scored.join(limits.select("lang", sure.alias("sure")), "lang").where("score >= sure").drop("sure")
+    # One row per language.
+    return scored.join(F.broadcast(limits.select("lang", sure.alias("sure"))), "lang").where("score >= sure").drop("sure")
 
 
 def best_collocations(scratch: Scratch, phrases: DataFrame, words: DataFrame, totals: DataFrame, best: int) -> DataFrame:
