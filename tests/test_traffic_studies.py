@@ -95,6 +95,20 @@ def test_crowded_places_are_compared_in_parts(feeds, place_size):
     assert sorted(rows(convoys.shared_slots(df, place_size=place_size))) == sorted(rows(convoys.shared_slots(df)))
 
 
+def test_convoys_go_on_in_another_block_and_on_another_expressway(spark):
+    # Made-up drives: a pair that crosses an hour, one that changes expressway within it, and one on two expressways in turn.
+    drives = [(1, 115, 10, lambda k: 0), (3, 20, 12, lambda k: k // 6), (5, 50, 11, lambda k: k % 2), (7, 30, 9, lambda k: 0)]
+    made = [(30 * (first + k), vid, 60, xway(k), 1, 0, 5, None) for a, first, n, xway in drives for vid in (a, a + 1) for k in range(n)]
+    df = spark.createDataFrame([(i, *r, i) for i, r in enumerate(made)], SCHEMA)
+    assert set(rows(convoys.convoys(df))) == {(1, 2, 3450, 3750, 10), (3, 4, 600, 960, 12), (5, 6, 1500, 1830, 11)}
+
+
+def test_pairs_are_gathered_by_block_before_they_are_dealt_out(feeds):
+    plan = convoys.convoys(feeds["invented"][0])._jdf.queryExecution().executedPlan().toString()
+    dealt_out = plan.split("Exchange hashpartitioning(vid_a")[1].split("\n")[1]
+    assert "block" in dealt_out and "slot" not in dealt_out  # one row per pair and block, not one per shared slot
+
+
 def test_long_chains_have_one_root(spark):
     chain = list(range(300))
     random.Random(1).shuffle(chain)
