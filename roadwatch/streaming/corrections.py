@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.functions import HOUR_S, window_start
 from roadwatch.operators.filters import exit_lane
-from roadwatch.operators.lateness import with_watermark_before
+from roadwatch.operators.lateness import mark_late
 from roadwatch.streaming.feed import batch_path, check_order, feed_source, path_exists, read_batch
 
 _ISSUED = "window_start bigint, version int, first_time_s int, xway int, lane int, n_reports bigint"
@@ -37,12 +37,13 @@ def process_batch(state_dir: str, batch: DataFrame, batch_id: int, window_s: int
     first_seq, last_seq = batch.agg(F.min("report_id"), F.max("report_id")).first()
     check_order(spark, state_dir, batch_id, first_seq)
     before = read_batch(spark, state_dir, "progress", batch_id - 1, _PROGRESS).first()
-    passing = with_watermark_before(exit_lane(batch).withColumn("seq", F.col("report_id")))
-    closed_s = F.greatest("watermark_s", F.lit(before and before.watermark_s).cast("int"))
+    passing = (exit_lane(batch).select("time_s", "report_id", "xway", "lane", F.col("report_id").alias("seq")).persist(StorageLevel.MEMORY_AND_DISK))
     start = window_start("time_s", window_s)
+    closed_before = F.coalesce(start + window_s <= F.lit(before and before.watermark_s).cast("int"), F.lit(False))
     # Copies of a report arrive together and are one change.
-    reports = (passing.select("report_id", start.alias("window_start"), "time_s", F.struct("time_s", "report_id", "xway", "lane").alias("first"),
-                              F.coalesce(start + window_s <= closed_s, F.lit(False)).alias("late"))
+    reports = (mark_late(passing, window_s)
+               .select("report_id", start.alias("window_start"), F.struct("time_s", "report_id", "xway", "lane").alias("first"),
+                       (F.col("late") | closed_before).alias("late"))
                .groupBy("report_id", "window_start", "late").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n_reports"))
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -72,6 +73,7 @@ def process_batch(state_dir: str, batch: DataFrame, batch_id: int, window_s: int
             "overwrite").parquet(batch_path(state_dir, "progress", batch_id))
     finally:
         reports.unpersist()
+        passing.unpersist()
 
 
 def start(spark: SparkSession, feed_dir: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
