@@ -21,13 +21,14 @@ execution broadcasts the small side once its real size is known).
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import window_index, window_start
 from roadwatch.operators.sizing import broadcast_if_bounded, window_count_bound
 
-# Sequence numbers per range of a running maximum.
+# Reports per range of a running maximum.
 SEQ_RANGE = 200_000
 
 
@@ -100,6 +101,15 @@ def mark_late_per_key(windowed: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("late", F.coalesce(F.col("seq") > F.col("cutoff"), F.lit(False))).drop("cutoff"))
 
 
+def with_seq_range(passing: DataFrame) -> DataFrame:
+    """``passing`` plus ``seq_range``: ascending ranges of ``seq`` with about ``SEQ_RANGE`` reports each, however far apart the numbers lie."""
+    n = passing.count() // SEQ_RANGE
+    borders = sorted(set(passing.approxQuantile("seq", [i / (n + 1) for i in range(1, n + 1)], 0.1 / (n + 1)))) if n else []
+    if not borders:
+        return passing.withColumn("seq_range", F.lit(0.0))
+    return Bucketizer(splits=[-float("inf"), *borders, float("inf")], inputCol="seq", outputCol="seq_range", handleInvalid="keep").transform(passing)
+
+
 def with_watermark_before(passing: DataFrame, out_col: str = "watermark_s") -> DataFrame:
     """``passing`` plus the largest ``time_s`` among reports with a smaller ``seq`` (null for the first).
 
@@ -107,7 +117,7 @@ def with_watermark_before(passing: DataFrame, out_col: str = "watermark_s") -> D
     tasks; the maximum of all earlier ranges is carried in from a table with
     one row per range.
     """
-    ranged = passing.withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
+    ranged = with_seq_range(passing)
     carried = ranged.groupBy("seq_range").agg(F.max("time_s").alias("top")).select("seq_range", F.max("top").over(
         Window.orderBy("seq_range").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
     within = Window.partitionBy("seq_range").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators.filters import EXIT_LANE
-from roadwatch.operators.lateness import with_watermark_before
+from roadwatch.operators.lateness import per_second, window_cutoffs
 from roadwatch.streaming.feed import batch_path, check_order, feed_source, path_exists, read_batch
 
 PAUSE_S = 120
@@ -35,20 +35,23 @@ def process_batch(state_dir: str, batch: DataFrame, batch_id: int, pause_s: int
     before = read_batch(spark, state_dir, "progress", batch_id - 1, _PROGRESS).first()
     stream_s = max((t for t in (top, before and before.stream_s) if t is not None), default=None)
     fields = ["report_id", "vid", "time_s", "xway", "dir", "seg", "lane"]
-    fresh = batch.select(*fields, F.col("report_id").alias("seq")).dropDuplicates(["report_id"])
+    fresh = batch.select(*fields).dropDuplicates(["report_id"])
     if before and before.max_seq is not None:  # a copy may have come with the batch before
         fresh = fresh.where(F.col("report_id") > F.lit(before.max_seq))
-    fresh = with_watermark_before(fresh, "reached_s").withColumn("reached_s", F.greatest("reached_s", F.lit(before and before.stream_s).cast("int")))
     known = read_batch(spark, state_dir, "vehicles", batch_id - 1, _VEHICLE)
-    reports = fresh.drop("seq").withColumn("raised", F.lit(False)).unionByName(known.withColumn("reached_s", F.lit(None).cast("int")))
+    reports = fresh.withColumn("raised", F.lit(False)).unionByName(known)
+    # For each second, the first report that took stream time further past it than the allowed pause.
+    arrivals = batch.select("time_s", F.col("report_id").alias("seq")).unionByName(known.select("time_s", F.col("report_id").alias("seq")))
+    passed = window_cutoffs(per_second(arrivals), 1, pause_s).select(F.col("window_idx").cast("int").alias("time_s"), F.col("cutoff").alias("passed_by"))
 
     arrived = Window.partitionBy("vid").orderBy("report_id")
     earlier = F.max("time_s").over(arrived.rowsBetween(Window.unboundedPreceding, -1))
     latest = reports.withColumn("earlier", earlier).where("earlier IS NULL OR earlier <= time_s")
-    # How far stream time had come when the vehicle's next report arrived, or by now if none has.
-    judged = (latest.withColumn("next", F.lead("report_id").over(arrived)).withColumn("until_s", F.lead("reached_s").over(arrived))
-              .withColumn("until_s", F.when(F.col("next").isNull(), F.lit(stream_s)).otherwise(F.col("until_s")))
-              .withColumn("silent", F.coalesce((F.col("lane") != EXIT_LANE) & (F.col("until_s") - F.col("time_s") > pause_s), F.lit(False)))
+    # Stream time passed a report before the vehicle's next one arrived, or by now if none has.
+    until_s = F.when(F.col("next").isNull(), F.lit(stream_s)).otherwise(F.lit(before and before.stream_s)).cast("int")
+    overdue = F.coalesce(until_s - F.col("time_s") > pause_s, F.lit(False)) | F.coalesce(F.col("next") > F.col("passed_by"), F.lit(False))
+    judged = (latest.withColumn("next", F.lead("report_id").over(arrived)).join(passed, "time_s", "left")
+              .withColumn("silent", F.coalesce(F.col("lane") != EXIT_LANE, F.lit(False)) & overdue)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         judged.where("silent AND NOT raised").select(*fields[:-1]).write.mode("overwrite").parquet(batch_path(state_dir, "silences", batch_id))

@@ -82,3 +82,14 @@ def test_feed_where_nothing_passes(spark, scratch_dir, name):
         assert got.count() == 0 and got.dtypes == PLANS[name](reports).dtypes
         feed.process_batch(job, scratch_dir, reports, 0)
         feed.flush(spark, job, scratch_dir)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_no_step_orders_all_reports_in_one_task(spark, scratch_dir, name, monkeypatch):
+    """Late reports are found from one row per second, not from a running maximum over the arrivals."""
+    def refuse(*_):
+        raise AssertionError("a running maximum over all arrivals")
+
+    stream, _ = STREAMS[name]
+    monkeypatch.setattr(stream, "with_watermark_before", refuse, raising=False)
+    stream.process_batch(scratch_dir, late_feed(spark, 50).withColumn("seq", F.col("report_id")), 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from roadwatch.operators import lateness
 from roadwatch.operators.lateness import delay_drop_counts, lateness_profile, mark_late, with_watermark_before
 
 SCHEMA = "seq bigint, time_s int"
@@ -71,3 +72,15 @@ def test_drop_counts_never_rise_with_delay(spark):
     assert [r.delay_s for r in rows] == [0, 60, 7200]
     assert [r.n_dropped for r in rows] == [3, 3, 0]
     assert rows[0].n_windows == 2
+
+
+def test_ranges_follow_the_reports_and_not_their_numbers(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "SEQ_RANGE", 100)
+    df = spark.range(1000).selectExpr("id * 2147483648 + if(id = 999, 1L << 60, 0) seq", "cast((id * 37) % 501 as int) time_s")
+    sizes = [r["count"] for r in lateness.with_seq_range(df).groupBy("seq_range").count().collect()]
+    assert 8 <= len(sizes) <= 12 and max(sizes) < 200
+    top, expected = None, []
+    for r in sorted(df.collect()):
+        expected.append((r.seq, top))
+        top = max(r.time_s, top or 0)
+    assert sorted((r.seq, r.watermark_s) for r in with_watermark_before(df).collect()) == expected
