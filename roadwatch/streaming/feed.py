@@ -218,7 +218,8 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
     flushed = _flushed_until(spark, state_dir)
     first_seq, last_seq = batch.agg(F.min("seq"), F.max("seq")).first()
     check_order(spark, state_dir, batch_id, first_seq)
-    marked = mark_late(job.passing(batch), job.window_s, job.delay_s).withColumn(
+    passing = job.passing(batch).persist(StorageLevel.MEMORY_AND_DISK)  # the late rule reads it three times
+    marked = mark_late(passing, job.window_s, job.delay_s).withColumn(
         "window_start", window_start("time_s", job.window_s))
     if prev_max is not None:
         closed_before = F.col("window_start") + job.window_s <= F.lit(prev_max - job.delay_s)
@@ -248,6 +249,7 @@ def process_batch(job: WindowJob, state_dir: str, batch: DataFrame, batch_id: in
                               PROGRESS_SCHEMA).write.mode("overwrite").parquet(batch_path(state_dir, "progress", batch_id))
     finally:
         marked.unpersist()
+        passing.unpersist()
 
 
 def _write_rows(job: WindowJob, rows: DataFrame, path: str, csv_path: str | None = None) -> None:
