@@ -52,16 +52,17 @@ def process_batch(state_dir: str, checks: DataFrame, batch: DataFrame, batch_id:
     check_order(spark, state_dir, batch_id, first_seq)
     before = _read(spark, state_dir, "watermarks", batch_id - 1)
     ends = F.col("window_start") + F.col("window_s")
-    marked = (mark_late_per_key(reports_per_check(batch, usable_checks(checks)), CHECK_PARAMS)
-              .join(before.select(*CHECK_PARAMS, "top_s"), CHECK_PARAMS, "left")
-              .withColumn("late", F.col("late") | F.coalesce(ends <= F.col("top_s"), F.lit(False))).drop("top_s")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    kept = reports_per_check(batch, usable_checks(checks)).persist(StorageLevel.MEMORY_AND_DISK)
+    marked = (mark_late_per_key(kept, CHECK_PARAMS)
+              .join(F.broadcast(before.select(*CHECK_PARAMS, "top_s")), CHECK_PARAMS, "left")
+              .withColumn("late", F.col("late") | F.coalesce(ends <= F.col("top_s"), F.lit(False))).drop("top_s"))
+    counted = marked.where(~F.col("late")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    fresh = speeding_pieces(counted, (*CHECK_PARAMS, "window_start")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         own = marked.groupBy(*CHECK_PARAMS).agg(F.max("time_s").alias("top_s"), F.sum(F.col("late").cast("bigint")).alias("n_dropped"))
         (before.unionByName(own).groupBy(*CHECK_PARAMS).agg(F.max("top_s").alias("top_s"), F.sum("n_dropped").alias("n_dropped"))
          .write.mode("overwrite").parquet(batch_path(state_dir, "watermarks", batch_id)))
-        counted = marked.where(~F.col("late")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        pieces = _read(spark, state_dir, "open", batch_id - 1).unionByName(speeding_pieces(counted, (*CHECK_PARAMS, "window_start")))
+        pieces = _read(spark, state_dir, "open", batch_id - 1).unionByName(fresh)
         pieces = pieces.join(_read(spark, state_dir, "watermarks", batch_id).drop("n_dropped"), CHECK_PARAMS)
         _rows_by_check(pieces.where(ends <= F.col("top_s")), checks).write.mode("overwrite").parquet(
             batch_path(state_dir, "emitted", batch_id))
@@ -69,7 +70,8 @@ def process_batch(state_dir: str, checks: DataFrame, batch: DataFrame, batch_id:
         spark.createDataFrame([(last_seq,)], "max_seq bigint").write.mode("overwrite").parquet(
             batch_path(state_dir, "progress", batch_id))
     finally:
-        marked.unpersist()
+        fresh.unpersist()
+        kept.unpersist()
 
 
 def start(spark: SparkSession, checks: DataFrame, feed_dir: str, state_dir: str, checkpoint_dir: str,
