@@ -51,3 +51,8 @@ def test_vehicle_rows_are_aggregated_once_for_both_uses(spark, data_dir):
     final = plan_text(df).split("Initial Plan")[0]
     assert "ReusedExchange" in final
     assert final.count("FileScan") == 2  # the reports, and their times for the late rule
+
+
+def test_reports_are_dealt_out_before_their_ids_are_held(spark, data_dir):
+    plan = plan_text(feed.feed_quality_profile(spark, os.path.join(data_dir, "sf0.001")))
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning(report_id")[1].split("\n")[1]
